@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harborline import schemas
 from harborline.functions.dates import arrival_month as arrival_month_col
 from harborline.functions.recode import recode
-from harborline.operators import cleaning, joins, summaries
+from harborline.operators import cleaning, joins, parties, quality, shipments, sketches, summaries, text_search, trends
 from harborline.sources.parquet import read_table
 
 
@@ -168,3 +168,163 @@ def total_rows_processed(spark: SparkSession, root: str) -> DataFrame:
     """Total rows over all manifest tables."""
     return summaries.total_rows({t: _t(spark, root, t) for t in schemas.FEED_TABLES})
 
+
+# --- importer and shipper reports ---------------------------------------------------------------
+
+def consignee_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Lead list: one row per importer with bills, weight, active months and lading ports."""
+    return parties.consignee_profile(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def top_consignees_by_weight(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred heaviest importers of each arrival year."""
+    return parties.top_consignees_by_weight(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def shipper_consignee_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and weight per foreign shipper and importer pair."""
+    return parties.shipper_consignee_lanes(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
+                                           _t(spark, root, "ams_shipper"))
+
+
+def new_consignees_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Importers shipping for the first time, and importers active, per month."""
+    return parties.new_consignees_by_month(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def consignee_weight_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each importer's shipped weight."""
+    return parties.consignee_weight_trend(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def country_weight_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each year's shipped weight by consignee country."""
+    return parties.country_weight_share(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
+                                        _t(spark, root, schemas.COUNTRY_OVERRIDE_TABLE))
+
+
+def notify_party_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Contact directory of notify parties."""
+    return parties.notify_party_directory(_t(spark, root, "ams_notifyparty"))
+
+
+# --- shipments, containers, carriers and goods ---------------------------------------------------
+
+def shipment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per bill with counts from each child table."""
+    return shipments.shipment_rollup(*[_t(spark, root, t) for t in
+                                       ("ams_header", "ams_cargodesc", "ams_container", "ams_hazmat", "ams_tariff")])
+
+
+def container_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Containers per arrival month, length and load status."""
+    return shipments.container_mix_by_month(_t(spark, root, "ams_container"), _t(spark, root, "ams_header"))
+
+
+def carrier_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Bills, containers and weight per carrier and arrival month."""
+    return shipments.carrier_monthly_volume(_t(spark, root, "ams_header"), _t(spark, root, "ams_container"))
+
+
+def vessel_port_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and containers per vessel, unlading port and arrival day."""
+    return shipments.vessel_port_calls(_t(spark, root, "ams_header"), _t(spark, root, "ams_container"))
+
+
+def trade_lane_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and weight per lading port, unlading port and arrival month."""
+    return shipments.trade_lane_monthly(_t(spark, root, "ams_header"))
+
+
+def arrival_delay_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Punctuality per unlading port and arrival month."""
+    return shipments.arrival_delay_by_port(_t(spark, root, "ams_header"))
+
+
+def hazmat_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Dangerous goods per hazard class."""
+    return shipments.hazmat_by_class(_t(spark, root, "ams_hazmat"))
+
+
+def hs_chapter_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Tariff lines, bills and kilograms per HS chapter."""
+    return shipments.hs_chapter_weight(_t(spark, root, "ams_tariff"))
+
+
+def house_bills_per_master(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and house bills per master bill of lading."""
+    return shipments.house_bills_per_master(_t(spark, root, "ams_billgen"))
+
+
+# --- feed quality ----------------------------------------------------------------------------------
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-table rows, missing keys, header lines read as data and exact repeats."""
+    return quality.feed_quality_report({t: _t(spark, root, t) for t in schemas.FEED_TABLES})
+
+
+def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and bills of each child table without a header."""
+    return quality.orphan_child_rows(_t(spark, root, "ams_header"),
+                                     {t: _t(spark, root, t) for t in schemas.CHILD_TABLES})
+
+
+def header_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Bills filed in more than one differing header version."""
+    return quality.header_version_conflicts(_t(spark, root, "ams_header"))
+
+
+# --- text search -------------------------------------------------------------------------------------
+
+def description_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary of cargo descriptions."""
+    return text_search.description_term_counts(_t(spark, root, "ams_cargodesc"))
+
+
+def cargo_keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    """Bills whose cargo mentions the default search terms."""
+    return text_search.cargo_keyword_search(_t(spark, root, "ams_cargodesc"))
+
+
+def secondary_notify_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per secondary notify party of a bill."""
+    return text_search.secondary_notify_unpivot(_t(spark, root, "ams_header"))
+
+
+def marks_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per container marking."""
+    return text_search.marks_unpivot(_t(spark, root, "ams_marksnumbers"))
+
+
+# --- rankings, rolling windows, roll-ups ---------------------------------------------------------------
+
+def port_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Lading ports ranked by weight within each arrival month."""
+    return trends.port_rank_by_month(_t(spark, root, "ams_header"))
+
+
+def rolling_port_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Three-month rolling weight per lading port."""
+    return trends.rolling_port_weight(_t(spark, root, "ams_header"))
+
+
+def weight_rollup_port_month(spark: SparkSession, root: str) -> DataFrame:
+    """Port-month weight with port subtotals and a grand total."""
+    return trends.weight_rollup_port_month(_t(spark, root, "ams_header"))
+
+
+# --- sketches ------------------------------------------------------------------------------------------
+
+def approx_distinct_consignees(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct importers per lading port and arrival month."""
+    return sketches.approx_distinct_consignees(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def approx_weight_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate weight percentiles per lading port."""
+    return sketches.approx_weight_quantiles(_t(spark, root, "ams_header"))
+
+
+def approx_top_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Cargo descriptions making up at least one percent of cargo lines."""
+    return sketches.approx_top_descriptions(_t(spark, root, "ams_cargodesc"))

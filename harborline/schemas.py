@@ -9,7 +9,9 @@ followed by a serial number) is a 64-bit integer because its values exceed the
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+
+_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DATE": DateType()}
 
 # Column names and types of each feed table, in file order.
 _DDL = {
@@ -104,7 +106,8 @@ COUNTRY_OVERRIDE_TABLE = "ams_country_override"
 
 def schema(table: str) -> StructType:
     """Return the declared, all-nullable schema of a feed table."""
-    return StructType.fromDDL(" ".join(_DDL[table].split()))
+    fields = (item.split() for item in _DDL[table].split(","))
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
 def columns(table: str) -> list[str]:
