@@ -7,38 +7,81 @@ a NULL identifier never match and each appears once, padded with NULLs. The key
 is one merged column.
 
 Shape of the plan. A single bill may hold a large share of all cargo lines, and
-adaptive execution cannot split a skewed partition of a full outer join. Each
-full outer join is therefore written as two joins it can split:
-
-* ``big LEFT JOIN small``: every row of the larger input, matched or padded;
-  the skewed, larger side is the streamed left side, which adaptive execution
-  splits into several tasks when one partition is far larger than the rest;
-* ``small LEFT ANTI JOIN keys(big)``: rows of the smaller input whose key the
-  larger one lacks (NULL keys included). ``keys(big)`` is a distinct projection,
-  so a hot key collapses to one row in the map-side partial aggregate.
+adaptive execution cannot split a skewed partition of a full outer join, whose
+sort-merge form also holds both sides of a key in memory. The product is
+therefore built from joins that stay linear and splittable:
+
+* every row gets a two-part join key: (identifier, '') when it has one, and
+  (0, tag) when it has none, the tag naming its input and a hash bucket of the
+  row. A key-less row can thus only meet rows of its own input, so it comes out
+  once, padded with NULLs, and key-less rows spread over many buckets instead
+  of piling into one partition;
+* a *spine* of the distinct join keys of all inputs, noting which keys the
+  largest input has (a partial aggregate combines a hot key map-side);
+* left joins of the smaller inputs onto the spine, all on the spine's own key
+  columns, so they reuse one hash partitioning instead of re-shuffling after
+  every join;
+* for keys the largest input has, an inner join of that chain with it, whose
+  skewed partitions adaptive execution splits; keys it lacks pass through
+  without a join. Both branches share the same shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = "identifier"
 
+#: Hash buckets that key-less rows of one input are spread over.
+UNKEYED_BUCKETS = 64
+
+_K, _T = "_join_key", "_join_tag"
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def _with_join_key(df: DataFrame, key: str, index: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(UNKEYED_BUCKETS))
+    tag = F.when(F.col(key).isNull(), F.concat(F.lit(f"{index}#"), bucket.cast("string"))).otherwise(F.lit(""))
+    others = [c for c in df.columns if c != key]
+    return df.select(F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)).alias(_K),
+                     tag.alias(_T), *others)
+
 
-def full_outer(big: DataFrame, small: DataFrame, key: str = KEY) -> DataFrame:
-    """Full outer equi-join on ``key`` with one merged key column.
+def outer_product(inputs: Sequence[DataFrame], key: str = KEY) -> DataFrame:
+    """Full outer equi-join of several inputs on ``key``, as a product per key value.
 
-    ``big`` should be the input with more rows per key; its columns come first.
-    Non-key column names of the two inputs must not clash.
+    Put the input with the most rows per key last: it is the one joined by the
+    splittable inner join. Non-key column names must not repeat across inputs.
+    Columns: ``key``, then the inputs' other columns in input order.
     """
-    clash = (set(big.columns) & set(small.columns)) - {key}
-    if clash:
-        raise ValueError(f"columns on both sides: {sorted(clash)}")
-    matched = big.join(small, on=key, how="left")
-    big_keys = big.select(key).where(F.col(key).isNotNull()).distinct()
-    only_small = small.join(big_keys, on=key, how="left_anti")
-    return matched.unionByName(only_small, allowMissingColumns=True)
+    seen: set[str] = set()
+    for df in inputs:
+        clash = (set(df.columns) - {key}) & seen
+        if clash:
+            raise ValueError(f"columns in more than one input: {sorted(clash)}")
+        seen |= set(df.columns) - {key}
+    keyed = [_with_join_key(df, key, i) for i, df in enumerate(inputs)]
+    on = [_K, _T]
+    last = len(keyed) - 1
+    spine = (_union([df.select(*on, F.lit(i == last).alias("_in_big")) for i, df in enumerate(keyed)])
+             .groupBy(*on).agg(F.max("_in_big").alias("_in_big")))
+    chain = spine
+    for df in keyed[:-1]:
+        chain = chain.join(df, on, "left")
+    matched = chain.where(F.col("_in_big")).join(keyed[-1], on, "inner")
+    unmatched = chain.where(~F.col("_in_big"))
+    out = _union([matched, unmatched])
+    merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)
+    return out.select(merged, *[c for df in inputs for c in df.columns if c != key])
 
 
 def join_header_consignee(header: DataFrame, consignee: DataFrame) -> DataFrame:
@@ -46,7 +89,7 @@ def join_header_consignee(header: DataFrame, consignee: DataFrame) -> DataFrame:
 
     Columns: the header's, then the consignee's other than ``identifier``.
     """
-    out = full_outer(header, consignee)
+    out = outer_product([header, consignee])
     return out.select(*header.columns, *[c for c in consignee.columns if c != KEY])
 
 
@@ -55,9 +98,9 @@ def join_cargo_description(header: DataFrame, consignee: DataFrame, cargodesc: D
 
     Cargo lines are the large, skewed input, so they are the streamed side.
     """
-    hc = join_header_consignee(header, consignee)
-    out = full_outer(cargodesc, hc)
-    return out.select(*hc.columns, *[c for c in cargodesc.columns if c != KEY])
+    out = outer_product([header, consignee, cargodesc])
+    return out.select(*header.columns, *[c for c in consignee.columns if c != KEY],
+                      *[c for c in cargodesc.columns if c != KEY])
 
 
 #: Shipper columns whose names clash with consignee columns in the four-table join.
@@ -73,7 +116,5 @@ def join_shipper(header: DataFrame, consignee: DataFrame, cargodesc: DataFrame,
     shipper); its seven columns that clash with the consignee's are prefixed
     ``shipper_``.
     """
-    hcd = join_cargo_description(header, consignee, cargodesc)
     renamed = shipper.withColumnsRenamed({c: f"shipper_{c}" for c in SHIPPER_CLASHING})
-    out = full_outer(hcd, renamed)
-    return out.select(*hcd.columns, *[c for c in renamed.columns if c != KEY])
+    return outer_product([header, consignee, renamed, cargodesc])

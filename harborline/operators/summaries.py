@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from harborline.functions.dates import arrival_month
 from harborline.functions.units import kilograms
-from harborline.operators.joins import KEY, full_outer
+from harborline.operators.joins import KEY, outer_product
 
 MONTH = "arrival_date_year_month"
 STAT_COLUMNS = ("sum_weight", "average_weight", "max_weight", "min_weight")
@@ -74,7 +74,7 @@ def weight_by_consignee(header: DataFrame, consignee: DataFrame, cargodesc: Data
     s = shipper.groupBy(KEY, "notify_party_name").agg(F.count(F.lit(1)).alias("_sh"))
     d = cargodesc.groupBy(KEY, "description_text").agg(F.count(F.lit(1)).alias("_d"))
 
-    joined = full_outer(d, full_outer(full_outer(h, c), s))
+    joined = outer_product([h, c, s, d])
     times = (F.coalesce(F.col("_c"), F.lit(1)) * F.coalesce(F.col("_sh"), F.lit(1))
              * F.coalesce(F.col("_d"), F.lit(1)))
     weighted = joined.select(*CONSIGNEE_SUMMARY_KEYS, (F.col("_s") * times).alias("_s"),
