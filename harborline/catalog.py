@@ -14,7 +14,9 @@ from harborline import schemas
 from harborline.functions.dates import arrival_month as arrival_month_col
 from harborline.functions.recode import recode
 from harborline.operators import cleaning, joins, parties, quality, shipments, sketches, summaries, text_search, trends
-from harborline.sources.parquet import read_table
+from harborline.plans import publish
+from harborline.session import work_path
+from harborline.sources.parquet import read_table, read_tables
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -328,3 +330,16 @@ def approx_weight_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Cargo descriptions making up at least one percent of cargo lines."""
     return sketches.approx_top_descriptions(_t(spark, root, "ams_cargodesc"))
+
+
+# --- end-to-end batch job ------------------------------------------------------------------------------
+
+def publish_lake(spark: SparkSession, root: str, out_root: str | None = None, run: str = "All") -> DataFrame:
+    """Clean and summarize the tables in ``root`` and publish fourteen datasets under ``out_root``.
+
+    Without ``out_root`` the lake goes to a fresh folder under the session's
+    shared checkpoint folder. Returns rows written per dataset.
+    """
+    target = out_root or work_path(spark, "lake")
+    return publish.publish_lake(spark, read_tables(spark, root), _t(spark, root, schemas.COUNTRY_OVERRIDE_TABLE),
+                                target, run)

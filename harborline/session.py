@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 #: Settings that suit these jobs on any cluster: adaptive execution to coalesce
 #: small shuffle partitions and split skewed join partitions at run time, UTC
-#: session time so dates never shift, and no web UI.
+#: session time so dates never shift, no web UI, and a disk-backed (RocksDB)
+#: state store so streaming state can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
