@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from harborline import schemas
 from harborline.functions.dates import arrival_month as arrival_month_col
 from harborline.functions.recode import recode
-from harborline.operators import cleaning, joins, parties, quality, shipments, sketches, summaries, text_search, trends
+from harborline.operators import (cleaning, graphs, joins, learning, parties, quality, shipments, sketches,
+                                  summaries, text_search, trends)
 from harborline.plans import publish
 from harborline.session import work_path
 from harborline.sources.parquet import read_table, read_tables
@@ -343,3 +344,25 @@ def publish_lake(spark: SparkSession, root: str, out_root: str | None = None, ru
     target = out_root or work_path(spark, "lake")
     return publish.publish_lake(spark, read_tables(spark, root), _t(spark, root, schemas.COUNTRY_OVERRIDE_TABLE),
                                 target, run)
+
+
+# --- party graphs and learned models -------------------------------------------------------------------
+
+def consignee_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Consignee name spellings grouped into companies by shared addresses."""
+    return graphs.consignee_entity_resolution(_t(spark, root, "ams_consignee"))
+
+
+def party_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of shippers and importers in the trade network."""
+    return graphs.party_network_rank(_t(spark, root, "ams_shipper"), _t(spark, root, "ams_consignee"))
+
+
+def hs_chapter_from_description(spark: SparkSession, root: str) -> DataFrame:
+    """HS chapter predicted for every cargo line from its description."""
+    return learning.hs_chapter_from_description(_t(spark, root, "ams_cargodesc"), _t(spark, root, "ams_tariff"))
+
+
+def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted arrival delay of every bill arrival."""
+    return learning.arrival_delay_model(_t(spark, root, "ams_header"))

@@ -20,13 +20,14 @@ def name_key(c: str | Column) -> Column:
     return F.when(key != F.lit(""), key)
 
 
-def match_key(c: str | Column) -> Column:
+def match_key(c: str | Column, empty_as_null: bool = True) -> Column:
     """Loose key: upper-cased with every character that is not a letter or digit removed.
 
-    'D & H Canada, Inc.' gives 'DHCANADAINC'. Empty results are NULL.
+    'D & H Canada, Inc.' gives 'DHCANADAINC'. Empty results are NULL unless
+    ``empty_as_null`` is false.
     """
     key = F.regexp_replace(F.upper(_col(c)), r"[^\p{L}\p{Nd}]", "")
-    return F.when(key != F.lit(""), key)
+    return F.when(key != F.lit(""), key) if empty_as_null else key
 
 
 def trimmed_or_null(c: str | Column) -> Column:
