@@ -21,9 +21,13 @@ therefore built from joins that stay linear and splittable:
 * left joins of the smaller inputs onto the spine, all on the spine's own key
   columns, so they reuse one hash partitioning instead of re-shuffling after
   every join;
-* for keys the largest input has, an inner join of that chain with it, whose
-  skewed partitions adaptive execution splits; keys it lacks pass through
-  without a join. Both branches share the same shuffles.
+* for keys the largest input has, an inner join of that chain with it; keys
+  it lacks pass through without a join. A key with more rows in the largest
+  input than a threshold is *hot*: its rows there get a hash salt in
+  ``[0, S)`` and its chain rows are repeated S times, so S tasks share it and
+  each pair still meets exactly once. The threshold is at least 1/1024 of that
+  input, so there are at most 1024 hot keys, a proven bound that lets their
+  salt counts be broadcast.
 """
 
 from __future__ import annotations
@@ -33,10 +37,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harborline.session import checkpoint_root
+
 KEY = "identifier"
 
 #: Hash buckets that key-less rows of one input are spread over.
 UNKEYED_BUCKETS = 64
+#: Rows of one key in the largest input above which the key is split, and the
+#: most keys that can be hot (the threshold rises to 1/MAX_HOT_KEYS of the input).
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1024
 
 _K, _T = "_join_key", "_join_tag"
 
@@ -56,11 +66,12 @@ def _with_join_key(df: DataFrame, key: str, index: int) -> DataFrame:
                      tag.alias(_T), *others)
 
 
-def outer_product(inputs: Sequence[DataFrame], key: str = KEY) -> DataFrame:
+def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Full outer equi-join of several inputs on ``key``, as a product per key value.
 
-    Put the input with the most rows per key last: it is the one joined by the
-    splittable inner join. Non-key column names must not repeat across inputs.
+    Put the input with the most rows per key last: it is the one whose hot keys
+    are salted. Non-key column names must not repeat across inputs. The key
+    spine is checkpointed to the session's shared checkpoint folder.
     Columns: ``key``, then the inputs' other columns in input order.
     """
     seen: set[str] = set()
@@ -69,16 +80,31 @@ def outer_product(inputs: Sequence[DataFrame], key: str = KEY) -> DataFrame:
         if clash:
             raise ValueError(f"columns in more than one input: {sorted(clash)}")
         seen |= set(df.columns) - {key}
+    checkpoint_root(inputs[0].sparkSession)
     keyed = [_with_join_key(df, key, i) for i, df in enumerate(inputs)]
     on = [_K, _T]
     last = len(keyed) - 1
-    spine = (_union([df.select(*on, F.lit(i == last).alias("_in_big")) for i, df in enumerate(keyed)])
-             .groupBy(*on).agg(F.max("_in_big").alias("_in_big")))
+    big = keyed[-1]
+    spine = (_union([df.select(*on, F.lit(1 if i == last else 0).alias("_big_rows"))
+                     for i, df in enumerate(keyed)])
+             .groupBy(*on).agg(F.sum("_big_rows").alias("_big_rows"))
+             .checkpoint())
+    total = spine.agg(F.sum("_big_rows")).first()[0] or 0
+    threshold = max(hot_key_rows, -(-total // MAX_HOT_KEYS))
+    hot = (spine.where(F.col("_big_rows") > threshold)
+           .select(*on, F.ceil(F.col("_big_rows") / F.lit(threshold)).cast("int").alias("_salts")))
     chain = spine
     for df in keyed[:-1]:
         chain = chain.join(df, on, "left")
-    matched = chain.where(F.col("_in_big")).join(keyed[-1], on, "inner")
-    unmatched = chain.where(~F.col("_in_big"))
+    salted_chain = (chain.where(F.col("_big_rows") > 0).join(F.broadcast(hot), on, "left")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(F.broadcast(hot), on, "left")
+                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                              .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+                  .drop("_salts"))
+    matched = salted_chain.drop("_salts").join(salted_big, [*on, "_salt"], "inner")
+    unmatched = chain.where(F.col("_big_rows") == 0)
     out = _union([matched, unmatched])
     merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)
     return out.select(merged, *[c for df in inputs for c in df.columns if c != key])
