@@ -7,6 +7,7 @@ stream checkpoints all live under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,10 +53,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing lineage cuts or staged data to a
-    node's own disk would lose them with the node.
+    On a cluster, raises when the session has none: writing lineage cuts or
+    staged data to a node's own disk would lose them with the node. In local
+    mode the one machine is the whole cluster, so an unset folder is replaced
+    by a fresh temporary one.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="harborline-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; these jobs need a shared folder "
                            "for lineage cuts and staged data")
