@@ -143,4 +143,6 @@ def join_shipper(header: DataFrame, consignee: DataFrame, cargodesc: DataFrame,
     ``shipper_``.
     """
     renamed = shipper.withColumnsRenamed({c: f"shipper_{c}" for c in SHIPPER_CLASHING})
-    return outer_product([header, consignee, renamed, cargodesc])
+    out = outer_product([header, consignee, renamed, cargodesc])
+    return out.select(*header.columns, *[c for df in (consignee, cargodesc, renamed)
+                                         for c in df.columns if c != KEY])
