@@ -18,7 +18,7 @@ from harborline.functions.text import hs_chapter
 from harborline.operators.bills import KEY
 
 #: Rows whose bill number ends in this digit are held out of training, so a
-#: model can be judged on bills it never saw.
+#: model can be evaluated on bills it never saw.
 HOLDOUT_DIGIT = 0
 
 
@@ -95,7 +95,7 @@ def arrival_delay_model(header: DataFrame, num_features: int = 1 << 16) -> DataF
                            categoricalCols=["est_month", "est_weekday"])
     train = hasher.transform(rows.where(F.col("delay_days").isNotNull() & ~is_holdout()))
     lr = LinearRegression(featuresCol="features", labelCol="delay_days", loss="huber", epsilon=1.35,
-                          regParam=0.01, elasticNetParam=0.0, maxIter=30)
+                          regParam=0.01, elasticNetParam=0.0, maxIter=15)
     # Each optimizer iteration is a pass over the training set; keep it in
     # executor memory (spilling to disk) for the duration of the fit only.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
