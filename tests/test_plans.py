@@ -32,3 +32,16 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_filters_reach_the_scan(spark, small):
     plan = _plan(catalog.drop_null_identifier(spark, small))
     assert "PushedFilters: [IsNotNull(identifier)]" in plan
+
+
+def test_top_k_limits_each_partition_before_the_shuffle(spark, small):
+    df = catalog.top_consignees_by_weight(spark, small)
+    df.collect()
+    plan = _plan(df)
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan and "Final" in plan and partial >= 0
+
+
+def test_hot_join_keys_are_salted_in_the_flagship_plan(spark, small):
+    plan = _plan(catalog.weight_by_consignee(spark, small))
+    assert "_salt" in plan and "BroadcastExchange" in plan
