@@ -27,7 +27,7 @@ therefore built from joins that stay linear and splittable:
   ``[0, S)`` and its chain rows are repeated S times, so S tasks share it and
   each pair still meets exactly once. The threshold is at least 1/1024 of that
   input, so there are at most 1024 hot keys, a proven bound that lets their
-  salt counts be broadcast.
+  salt counts be broadcast. Without a hot key the join is a plain inner join.
 """
 
 from __future__ import annotations
@@ -89,21 +89,24 @@ def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int
                      for i, df in enumerate(keyed)])
              .groupBy(*on).agg(F.sum("_big_rows").alias("_big_rows"))
              .checkpoint())
-    total = spine.agg(F.sum("_big_rows")).first()[0] or 0
-    threshold = max(hot_key_rows, -(-total // MAX_HOT_KEYS))
-    hot = (spine.where(F.col("_big_rows") > threshold)
-           .select(*on, F.ceil(F.col("_big_rows") / F.lit(threshold)).cast("int").alias("_salts")))
+    total, largest = spine.agg(F.sum("_big_rows"), F.max("_big_rows")).first()
+    threshold = max(hot_key_rows, -(-(total or 0) // MAX_HOT_KEYS))
     chain = spine
     for df in keyed[:-1]:
         chain = chain.join(df, on, "left")
-    salted_chain = (chain.where(F.col("_big_rows") > 0).join(F.broadcast(hot), on, "left")
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = (big.join(F.broadcast(hot), on, "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                              .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
-                  .drop("_salts"))
-    matched = salted_chain.drop("_salts").join(salted_big, [*on, "_salt"], "inner")
+    if (largest or 0) <= threshold:
+        matched = chain.where(F.col("_big_rows") > 0).join(big, on, "inner")
+    else:
+        hot = (spine.where(F.col("_big_rows") > threshold)
+               .select(*on, F.ceil(F.col("_big_rows") / F.lit(threshold)).cast("int").alias("_salts")))
+        salted_chain = (chain.where(F.col("_big_rows") > 0).join(F.broadcast(hot), on, "left")
+                        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))))
+        row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+        salted_big = (big.join(F.broadcast(hot), on, "left")
+                      .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                                  .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+                      .drop("_salts"))
+        matched = salted_chain.drop("_salts").join(salted_big, [*on, "_salt"], "inner")
     unmatched = chain.where(F.col("_big_rows") == 0)
     out = _union([matched, unmatched])
     merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)

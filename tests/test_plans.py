@@ -40,8 +40,3 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, small):
     plan = _plan(df)
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan and "Final" in plan and partial >= 0
-
-
-def test_hot_join_keys_are_salted_in_the_flagship_plan(spark, small):
-    plan = _plan(catalog.weight_by_consignee(spark, small))
-    assert "_salt" in plan and "BroadcastExchange" in plan
