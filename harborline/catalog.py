@@ -366,3 +366,22 @@ def hs_chapter_from_description(spark: SparkSession, root: str) -> DataFrame:
 def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted arrival delay of every bill arrival."""
     return learning.arrival_delay_model(_t(spark, root, "ams_header"))
+
+
+# --- further lead-generation reports --------------------------------------------------------------------
+
+def carrier_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers ranked per arrival year by share of late arrivals, then mean delay."""
+    return shipments.carrier_punctuality(_t(spark, root, "ams_header"))
+
+
+def hazmat_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Dangerous-goods items and bills per hazard class and port pair."""
+    return shipments.hazmat_lanes(_t(spark, root, "ams_hazmat"), _t(spark, root, "ams_header"))
+
+
+def consignee_entity_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Bills and shipped weight per resolved consignee company."""
+    consignee = _t(spark, root, "ams_consignee")
+    return graphs.entity_weight(consignee, _t(spark, root, "ams_header"),
+                                graphs.consignee_entity_resolution(consignee))

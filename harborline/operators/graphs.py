@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.functions.text import match_key, name_key
-from harborline.operators.bills import KEY, consignee_keys, shipper_keys
+from harborline.operators.bills import KEY, bill_facts, consignee_keys, shipper_keys
 from harborline.session import checkpoint_root
 
 #: Rounds of label propagation after which the job gives up with an error
@@ -108,3 +108,19 @@ def party_network_rank(shipper: DataFrame, consignee: DataFrame, damping: float
     ranked = nodes.join(flows, ["role", "party_key"], "left")
     return ranked.select("role", "party_key",
                          (F.lit(x) * (F.lit(1.0) + F.lit(damping) * F.coalesce("f", F.lit(0.0)))).alias("rank"))
+
+
+def entity_weight(consignee: DataFrame, header: DataFrame, entities: DataFrame) -> DataFrame:
+    """Bills and shipped weight per resolved company (``entity_id`` of :func:`consignee_entity_resolution`).
+
+    A bill counts once per company however many of its spellings name it; its
+    weight is the sum of its header weights in kilograms.
+    """
+    rows = (consignee.where(F.col(KEY).isNotNull())
+            .select(KEY, match_key("consignee_name").alias("name_key")).where(F.col("name_key").isNotNull())
+            .distinct())
+    names = entities.groupBy("entity_id").agg(F.count(F.lit(1)).alias("spellings"))
+    bills = rows.join(entities.select("name_key", "entity_id"), "name_key").select("entity_id", KEY).distinct()
+    per_entity = (bills.join(bill_facts(header), KEY, "left").groupBy("entity_id")
+                  .agg(F.count(F.lit(1)).alias("bills"), F.sum("weight").alias("total_weight")))
+    return names.join(per_entity, "entity_id").select("entity_id", "spellings", "bills", "total_weight")

@@ -7,7 +7,7 @@ group never reaches a shuffle uncombined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborline.functions.dates import arrival_month, year_month
@@ -143,3 +143,42 @@ def house_bills_per_master(billgen: DataFrame) -> DataFrame:
             .where(F.col("master_bol_number").isNotNull()))
     return rows.groupBy("master_bol_number").agg(
         F.countDistinct(KEY).alias("bills"), F.countDistinct("_house").alias("house_bills"))
+
+
+def carrier_punctuality(header: DataFrame) -> DataFrame:
+    """Per ocean carrier and arrival year: distinct bill arrivals, late share, mean delay and rank.
+
+    Arrivals are distinct (bill, carrier, estimated, actual) with both dates; a
+    rank of 1 is the carrier with the smallest late share that year, then the
+    smallest mean delay. The rank runs over the already aggregated carriers of
+    one year, never over raw rows.
+    """
+    arrivals = (_keyed(header)
+                .select(KEY, "carrier_code", "estimated_arrival_date", "actual_arrival_date")
+                .where(F.col("estimated_arrival_date").isNotNull() & F.col("actual_arrival_date").isNotNull())
+                .distinct()
+                .select("carrier_code", F.year("actual_arrival_date").alias("year"),
+                        F.datediff("actual_arrival_date", "estimated_arrival_date").alias("_delay")))
+    per_carrier = arrivals.groupBy("carrier_code", "year").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.avg((F.col("_delay") > 0).cast("double")).alias("late_share"),
+        F.avg("_delay").alias("avg_delay"))
+    w = Window.partitionBy("year").orderBy(F.col("late_share").asc(), F.col("avg_delay").asc())
+    return per_carrier.select("carrier_code", "year", "arrivals", "late_share", "avg_delay",
+                              F.rank().over(w).cast("int").alias("punctuality_rank"))
+
+
+def hazmat_lanes(hazmat: DataFrame, header: DataFrame) -> DataFrame:
+    """Dangerous-goods items and bills per hazard class, foreign lading port and US unlading port.
+
+    An item is a distinct (bill, container, sequence number); it counts on every
+    lane its bill's header rows name, ports exactly as written.
+    """
+    items = (_keyed(hazmat)
+             .select(trimmed_or_null("hazmat_class").alias("hazmat_class"), KEY, "container_number",
+                     "hazmat_sequence_number")
+             .distinct())
+    lanes = _keyed(header).select(KEY, "foreign_port_of_lading", "port_of_unlading").distinct()
+    joined = items.join(lanes, KEY)
+    group = ["hazmat_class", "foreign_port_of_lading", "port_of_unlading"]
+    return joined.groupBy(*group).agg(F.count(F.lit(1)).alias("items"), F.countDistinct(KEY).alias("bills"))

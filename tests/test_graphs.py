@@ -71,3 +71,30 @@ def test_network_rank_is_the_pagerank_fixed_point(spark, request, folder):
     assert sum(got.values()) == pytest.approx(1.0)
     for v, r in expected.items():
         assert got[v] == pytest.approx(r, rel=1e-4)
+
+
+def test_entity_weight_counts_each_bill_once_per_company(spark):
+    from harborline import schemas
+    from harborline.operators.graphs import entity_weight
+
+    # Made-up companies and shipments: bill 1 names both spellings of one company.
+    rows = [_row(1, "Acme Ltd.", "1 Main St", "10001"), _row(1, "ACME HOLDINGS", "1 Main St", "10001"),
+            _row(2, "Acme Holdings", "1 Main St", "10001"), _row(3, "Delta", "5 Dock Rd", "30003"),
+            _row(4, "Delta", None, None)]
+    consignee = spark.createDataFrame(rows, CONSIGNEE_DDL)
+    header_cols = schemas.columns("ams_header")
+
+    def header_row(ident, weight, unit):
+        r = [None] * len(header_cols)
+        r[header_cols.index("identifier")], r[header_cols.index("weight")] = ident, weight
+        r[header_cols.index("weight_unit")] = unit
+        return tuple(r)
+
+    header = spark.createDataFrame([header_row(1, 100, "Kilograms"), header_row(1, 100, "Kilograms"),
+                                    header_row(2, 2204, "Pounds"), header_row(3, None, None)],
+                                   schemas.schema("ams_header"))
+    out = {r["entity_id"]: tuple(r)[1:] for r in
+           entity_weight(consignee, header, consignee_entity_resolution(consignee)).collect()}
+    assert out["ACMEHOLDINGS"][:2] == (2, 2)
+    assert out["ACMEHOLDINGS"][2] == pytest.approx(200 + 2204 / 2.2046)
+    assert out["DELTA"] == (1, 2, None)
