@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from harborline.functions.dates import year_month
 from harborline.functions.text import name_key
 from harborline.functions.units import kilograms
+from harborline.operators.joins import hot_keys, skew_join
 
 KEY = "identifier"
 
@@ -52,3 +53,13 @@ def bill_container_counts(container: DataFrame) -> DataFrame:
             .where(F.col(KEY).isNotNull() & F.col("container_number").isNotNull())
             .distinct()
             .groupBy(KEY).agg(F.count(F.lit(1)).alias("containers")))
+
+
+def bill_pairs(shipper: DataFrame, consignee: DataFrame) -> DataFrame:
+    """Distinct (identifier, shipper_key, consignee_key) for every shipper and consignee of a bill.
+
+    A bill yields the product of its shipper and consignee keys; a bill with a
+    very large number of consignee keys is split over several tasks.
+    """
+    consignees = consignee_keys(consignee)
+    return skew_join(consignees, shipper_keys(shipper), [KEY], "inner", hot_keys(consignees, [KEY]))

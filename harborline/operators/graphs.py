@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.functions.text import match_key, name_key
-from harborline.operators.bills import KEY, bill_facts, consignee_keys, shipper_keys
+from harborline.operators.bills import KEY, bill_facts, bill_pairs
+from harborline.operators.joins import hot_keys, skew_join
 from harborline.session import checkpoint_root
 
 #: Rounds of label propagation after which the job gives up with an error
@@ -27,16 +28,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame, src: str, dst: str)
     ``edges`` link nodes (``src``) through hubs (``dst``): two nodes sharing a
     hub are connected. Labels spread by repeated minimum over hubs and back
     until no label changes, so the number of rounds is the graph's hub-hop
-    diameter. Each round's labels are checkpointed to the shared checkpoint
-    folder, which keeps lineage short and survives lost executors.
+    diameter. The links and each round's labels are checkpointed to the shared
+    checkpoint folder, which keeps lineage short and survives lost executors.
+    A node or hub with a very large share of the links is split over several
+    tasks (:func:`harborline.operators.joins.skew_join`).
     """
     spark: SparkSession = nodes.sparkSession
     checkpoint_root(spark)
-    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("hub")).distinct()
+    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("hub")).distinct().checkpoint()
+    hot_nodes, hot_hubs = hot_keys(links, ["node"]), hot_keys(links, ["hub"])
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     for _ in range(MAX_ROUNDS):
-        hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        via_hub = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("via"))
+        hub_min = (skew_join(links, labels, ["node"], "inner", hot_nodes)
+                   .groupBy("hub").agg(F.min("label").alias("hub_label")))
+        via_hub = (skew_join(links, hub_min, ["hub"], "inner", hot_hubs)
+                   .groupBy("node").agg(F.min("hub_label").alias("via")))
         step = (labels.join(via_hub, "node", "left")
                 .select("node", "label",
                         F.least("label", F.coalesce("via", "label")).alias("new_label"))
@@ -95,7 +101,7 @@ def party_network_rank(shipper: DataFrame, consignee: DataFrame, damping: float
     nodes = (s_rows.select(F.lit("shipper").alias("role"), "party_key")
              .unionByName(c_rows.select(F.lit("consignee").alias("role"), "party_key"))
              .where(F.col("party_key").isNotNull()).distinct())
-    weights = (shipper_keys(shipper).join(consignee_keys(consignee), KEY)
+    weights = (bill_pairs(shipper, consignee)
                .groupBy("shipper_key", "consignee_key").agg(F.count(F.lit(1)).alias("w")))
     out = weights.groupBy("shipper_key").agg(F.sum("w").alias("out"))
     inflow = (weights.join(out, "shipper_key")

@@ -66,6 +66,51 @@ def _with_join_key(df: DataFrame, key: str, index: int) -> DataFrame:
                      tag.alias(_T), *others)
 
 
+def hot_keys(df: DataFrame | None, on: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS,
+             counts: DataFrame | None = None) -> DataFrame | None:
+    """Keys of ``df`` with more rows than the hot threshold, each with a salt count; None if none.
+
+    The threshold is ``hot_key_rows`` or 1/MAX_HOT_KEYS of all rows, whichever is
+    larger, so at most MAX_HOT_KEYS keys qualify: a proven bound that makes the
+    result safe to bring to the driver and broadcast. ``counts`` (columns ``on``
+    and ``_rows``) may be given instead of ``df`` when row counts per key exist.
+    """
+    if counts is None:
+        counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    threshold = max(hot_key_rows, -(-(total or 0) // MAX_HOT_KEYS))
+    if (largest or 0) <= threshold:
+        return None
+    hot = counts.where(F.col("_rows") > threshold).select(
+        *on, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias("_salts"))
+    return counts.sparkSession.createDataFrame(hot.collect(), hot.schema)
+
+
+def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+              hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on ``on`` that splits the hot keys of ``big`` over several tasks.
+
+    ``hot`` comes from :func:`hot_keys` over ``big``. A hot key's rows in ``big``
+    get a hash salt in ``[0, _salts)`` and its rows in ``small`` are repeated
+    once per salt, so each pair of rows still meets exactly once. ``how`` is
+    ``inner`` or ``left`` (every row of ``big`` kept). Columns as in
+    ``big.join(small, on, how)``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join keeps big's rows: use 'inner' or 'left'")
+    if hot is None:
+        return big.join(small, list(on), how)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(F.broadcast(hot), list(on), "left")
+                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                              .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+                  .drop("_salts"))
+    salted_small = (small.join(F.broadcast(hot), list(on), "left")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+                    .drop("_salts"))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+
+
 def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Full outer equi-join of several inputs on ``key``, as a product per key value.
 
@@ -84,29 +129,15 @@ def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int
     keyed = [_with_join_key(df, key, i) for i, df in enumerate(inputs)]
     on = [_K, _T]
     last = len(keyed) - 1
-    big = keyed[-1]
     spine = (_union([df.select(*on, F.lit(1 if i == last else 0).alias("_big_rows"))
                      for i, df in enumerate(keyed)])
              .groupBy(*on).agg(F.sum("_big_rows").alias("_big_rows"))
              .checkpoint())
-    total, largest = spine.agg(F.sum("_big_rows"), F.max("_big_rows")).first()
-    threshold = max(hot_key_rows, -(-(total or 0) // MAX_HOT_KEYS))
+    hot = hot_keys(None, on, hot_key_rows, counts=spine.select(*on, F.col("_big_rows").alias("_rows")))
     chain = spine
     for df in keyed[:-1]:
         chain = chain.join(df, on, "left")
-    if (largest or 0) <= threshold:
-        matched = chain.where(F.col("_big_rows") > 0).join(big, on, "inner")
-    else:
-        hot = (spine.where(F.col("_big_rows") > threshold)
-               .select(*on, F.ceil(F.col("_big_rows") / F.lit(threshold)).cast("int").alias("_salts")))
-        salted_chain = (chain.where(F.col("_big_rows") > 0).join(F.broadcast(hot), on, "left")
-                        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))))
-        row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-        salted_big = (big.join(F.broadcast(hot), on, "left")
-                      .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                                  .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
-                      .drop("_salts"))
-        matched = salted_chain.drop("_salts").join(salted_big, [*on, "_salt"], "inner")
+    matched = skew_join(keyed[-1], chain.where(F.col("_big_rows") > 0), on, "inner", hot)
     unmatched = chain.where(F.col("_big_rows") == 0)
     out = _union([matched, unmatched])
     merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)

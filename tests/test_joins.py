@@ -66,3 +66,20 @@ def test_hot_keys_are_salted_and_stay_exact(spark):
     assert Counter(tuple(r) for r in joined.collect()) == _brute([a, c])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan and "CartesianProduct" not in plan
+
+
+def test_skew_join_splits_hot_keys_exactly(spark):
+    from harborline.operators.joins import hot_keys, skew_join
+
+    # Built rows: key 1 is hot on the big side, key 3 has no partner, NULL keys never match.
+    big = [(1, f"b{i}") for i in range(50)] + [(2, "b2"), (3, "b3"), (None, "bn")]
+    small = [(1, "s1"), (1, "s1x"), (2, "s2"), (None, "sn")]
+    bdf = spark.createDataFrame(big, "k bigint, b string")
+    sdf = spark.createDataFrame(small, "k bigint, s string")
+    hot = hot_keys(bdf, ["k"], hot_key_rows=5)
+    assert [tuple(r) for r in hot.collect()] == [(1, 10)]
+    for how in ("inner", "left"):
+        got = Counter(tuple(r) for r in skew_join(bdf, sdf, ["k"], how, hot).collect())
+        want = Counter(tuple(r) for r in bdf.join(sdf, ["k"], how).collect())
+        assert got == want, how
+    assert hot_keys(bdf, ["k"], hot_key_rows=1000) is None
