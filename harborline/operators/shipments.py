@@ -14,6 +14,7 @@ from harborline.functions.dates import arrival_month, year_month
 from harborline.functions.text import hs_chapter, trimmed_or_null
 from harborline.functions.units import kilograms
 from harborline.operators.bills import KEY, bill_container_counts
+from harborline.operators.joins import hot_keys, skew_join
 
 MONTH = "arrival_date_year_month"
 
@@ -179,6 +180,6 @@ def hazmat_lanes(hazmat: DataFrame, header: DataFrame) -> DataFrame:
                      "hazmat_sequence_number")
              .distinct())
     lanes = _keyed(header).select(KEY, "foreign_port_of_lading", "port_of_unlading").distinct()
-    joined = items.join(lanes, KEY)
+    joined = skew_join(items, lanes, [KEY], "inner", hot_keys(items, [KEY]))
     group = ["hazmat_class", "foreign_port_of_lading", "port_of_unlading"]
     return joined.groupBy(*group).agg(F.count(F.lit(1)).alias("items"), F.countDistinct(KEY).alias("bills"))
