@@ -385,3 +385,13 @@ def consignee_entity_weight(spark: SparkSession, root: str) -> DataFrame:
     consignee = _t(spark, root, "ams_consignee")
     return graphs.entity_weight(consignee, _t(spark, root, "ams_header"),
                                 graphs.consignee_entity_resolution(consignee))
+
+
+def importer_commodity_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Bills, tariff lines and kilograms per importer and HS chapter."""
+    return parties.importer_commodity_mix(_t(spark, root, "ams_consignee"), _t(spark, root, "ams_tariff"))
+
+
+def lading_port_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Each lading port's monthly weight as a share of its yearly weight."""
+    return trends.lading_port_seasonality(_t(spark, root, "ams_header"))

@@ -45,3 +45,17 @@ def weight_rollup_port_month(header: DataFrame) -> DataFrame:
             .agg(F.sum("_w").alias("sum_weight"), F.count(F.lit(1)).alias("header_rows"),
                  (F.grouping(PORT) + F.grouping(MONTH)).cast("int").alias("grouping_level"))
             .select(PORT, MONTH, "grouping_level", "sum_weight", "header_rows"))
+
+
+def lading_port_seasonality(header: DataFrame) -> DataFrame:
+    """Each lading port's weight per arrival month as a share of its weight that year.
+
+    Rows of ``weight_by_port_month`` with a port and a month; the share divides
+    by the port's yearly total (NULL when that total is NULL or zero). The
+    window holds one port-year's months, at most twelve rows.
+    """
+    ports = (weight_by_port_month(header).where(F.col(PORT).isNotNull() & F.col(MONTH).isNotNull())
+             .select(PORT, F.substring(MONTH, 1, 4).cast("int").alias("year"), MONTH, "sum_weight"))
+    year_total = F.sum("sum_weight").over(Window.partitionBy(PORT, "year"))
+    return ports.select(PORT, "year", MONTH, "sum_weight",
+                        F.try_divide(F.col("sum_weight"), year_total).alias("share_of_year"))
