@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 
 #: Settings that suit these jobs on any cluster: adaptive execution to coalesce
 #: small shuffle partitions and split skewed join partitions at run time, UTC
-#: session time so dates never shift, no web UI, and a disk-backed (RocksDB)
-#: state store so streaming state can outgrow executor memory.
+#: session time so dates never shift, no web UI, a disk-backed (RocksDB)
+#: state store so streaming state can outgrow executor memory, and removal of
+#: checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
