@@ -1,13 +1,17 @@
 """Keep a table keyed by bill with its latest bill-of-lading record.
 
-The table is a folder of numbered snapshots (``version=00000001`` and so on),
-each a complete Parquet copy committed through Spark's commit protocol. A merge
-reads the newest committed snapshot, combines it with the incoming records,
-keeps the latest record per key and writes the next snapshot, so readers never
-see a half-written table and an interrupted merge leaves the previous snapshot
-in place. The winner of a key is the maximum of a total order over whole
-records, so merging the same records again, or in another order or batching,
-gives the same table.
+The table is a Parquet folder partitioned by ``key_bucket``, a hash bucket of
+the key. A merge finds the buckets its records fall into, reads only those
+buckets of the table (partition pruning), keeps the latest record per key over
+old and new rows, and replaces just those buckets (dynamic partition
+overwrite). The cost of a merge thus follows the buckets it touches, not the
+size of the table.
+
+The winner of a key is the maximum of a total order over whole records, so
+merging the same records again, or in another order or batching, gives the
+same table. New bucket contents are staged and swapped in when the job
+commits; a merge stopped while swapping leaves some buckets replaced and
+others not, and rerunning the same merge completes it.
 """
 
 from __future__ import annotations
@@ -19,38 +23,27 @@ from pyspark.sql import functions as F
 
 from harborline.operators.cleaning import clean_billgen
 
-_VERSION_PREFIX = "version="
+BUCKET = "key_bucket"
+#: Hash buckets of a keyed table; a merge rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 256
 
 
-def _fs(spark: SparkSession, path: str):
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Snapshot numbers whose write committed (their ``_SUCCESS`` marker exists), ascending."""
-    fs, root = _fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                versions.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(versions)
-
-
-def _snapshot_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
+def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    """The bucket of a key: a hash of its value modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed snapshot of a keyed table, or None when there is none yet."""
-    versions = committed_versions(spark, table_path)
-    return spark.read.parquet(_snapshot_path(table_path, versions[-1])) if versions else None
+    """The keyed table without its bucket column, or None when it does not exist yet."""
+    if not _exists(spark, table_path):
+        return None
+    return spark.read.parquet(table_path).drop(BUCKET)
 
 
 def latest_per_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -63,30 +56,42 @@ def latest_per_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFr
     cols = records.columns
     rest = [c for c in cols if c not in order]
     ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_best")
-    best = (records.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_best")))
+    best = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def upsert_latest(spark: SparkSession, table_path: str, updates: DataFrame, key: str,
-                  order: Sequence[str]) -> int:
-    """Merge ``updates`` into the keyed table at ``table_path``; returns the new snapshot number."""
-    current = read_latest(spark, table_path)
-    combined = updates if current is None else current.unionByName(updates.select(*current.columns))
-    versions = committed_versions(spark, table_path)
-    version = (versions[-1] + 1) if versions else 1
-    latest_per_key(combined, key, order).write.mode("overwrite").parquet(_snapshot_path(table_path, version))
-    return version
+                  order: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Merge ``updates`` into the keyed table at ``table_path``; returns the buckets rewritten.
+
+    ``buckets`` must stay the same for the life of a table.
+    """
+    incoming = updates.where(F.col(key).isNotNull())
+    # At most ``buckets`` small integers come back to the driver.
+    touched = sorted(r[0] for r in incoming.select(key_bucket(key, buckets).alias(BUCKET)).distinct().collect())
+    if not touched:
+        return []
+    if _exists(spark, table_path):
+        old = (spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+               .select(*incoming.columns))
+        incoming = old.unionByName(incoming)
+    merged = latest_per_key(incoming, key, order).withColumn(BUCKET, key_bucket(key, buckets))
+    # One row per key now, so grouping the rows of a bucket into one task writes
+    # one file per bucket without creating a hot task.
+    (merged.repartition(F.col(BUCKET)).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy(BUCKET).parquet(table_path))
+    return touched
 
 
 #: Bill-of-lading records are ordered by run date, then trade update date.
 BILLGEN_ORDER = ("run_date", "trade_update_date")
 
 
-def upsert_billgen(spark: SparkSession, table_path: str, billgen_batch: DataFrame) -> int:
+def upsert_billgen(spark: SparkSession, table_path: str, billgen_batch: DataFrame,
+                   buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Merge raw bill-of-lading records (text dates) into the latest-record table.
 
     Dates are parsed strictly first; an unparseable date is NULL and so older
     than any real date.
     """
-    cleaned = clean_billgen(billgen_batch)
-    return upsert_latest(spark, table_path, cleaned, "identifier", BILLGEN_ORDER)
+    return upsert_latest(spark, table_path, clean_billgen(billgen_batch), "identifier", BILLGEN_ORDER, buckets)

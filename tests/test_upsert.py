@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from harborline import schemas
-from harborline.plans.upsert import committed_versions, read_latest, upsert_billgen
+from harborline.plans.upsert import read_latest, upsert_billgen
 from harborline.session import work_path
 
 # Made-up bill-of-lading records: several versions of bill 1, a tie on bill 2, bad dates on bill 3,
@@ -22,15 +22,15 @@ ROWS = [
 ]
 
 
-def _merge(spark, batches):
+def _merge(spark, batches, buckets=8):
     path = work_path(spark, "upsert-test")
-    for rows in batches:
-        upsert_billgen(spark, path, spark.createDataFrame(rows, schemas.schema("ams_billgen")))
-    return path, {tuple(r) for r in read_latest(spark, path).collect()}
+    touched = [upsert_billgen(spark, path, spark.createDataFrame(rows, schemas.schema("ams_billgen")), buckets)
+               for rows in batches]
+    return path, {tuple(r) for r in read_latest(spark, path).collect()}, touched
 
 
 def test_latest_record_per_bill(spark):
-    _, table = _merge(spark, [ROWS])
+    _, table, _ = _merge(spark, [ROWS])
     by_key = {r[0]: r for r in table}
     assert set(by_key) == {1, 2, 3}
     assert by_key[1][2] == "H1c" and by_key[1][8] == dt.date(2019, 4, 30)
@@ -39,9 +39,17 @@ def test_latest_record_per_bill(spark):
 
 
 def test_batching_order_and_replay_do_not_matter(spark):
-    _, once = _merge(spark, [ROWS])
-    path, split = _merge(spark, [ROWS[5:], ROWS[:2], ROWS[2:5]])
+    _, once, _ = _merge(spark, [ROWS])
+    _, split, _ = _merge(spark, [ROWS[5:], ROWS[:2], ROWS[2:5]])
     assert split == once
-    _, replayed = _merge(spark, [ROWS, ROWS[3:5], ROWS])
+    _, replayed, _ = _merge(spark, [ROWS, ROWS[3:5], ROWS])
     assert replayed == once
-    assert len(committed_versions(spark, path)) == 3
+    _, single_bucket, _ = _merge(spark, [ROWS], buckets=1)
+    assert single_bucket == once
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    path, _, touched = _merge(spark, [ROWS, ROWS[3:5]], buckets=64)
+    assert touched[0] == sorted(set(touched[0])) and len(touched[0]) == 3
+    assert len(touched[1]) == 1
+    assert upsert_billgen(spark, path, spark.createDataFrame([ROWS[-1]], schemas.schema("ams_billgen"))) == []
