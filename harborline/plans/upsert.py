@@ -25,7 +25,10 @@ from harborline.operators.cleaning import clean_billgen
 
 BUCKET = "key_bucket"
 #: Hash buckets of a keyed table; a merge rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 256
+#: Each bucket costs a folder and a commit step per merge, so choose about one
+#: bucket per 1 to 2 GB of table (around a thousand for a table of terabytes)
+#: when the table is created, and keep it for the table's life.
+DEFAULT_BUCKETS = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
