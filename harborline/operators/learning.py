@@ -41,13 +41,15 @@ def cargo_chapter_labels(tariff: DataFrame) -> DataFrame:
     return best.select(KEY, "description_sequence_number", F.col("best.chapter").alias("label_chapter"))
 
 
-def hs_chapter_from_description(cargodesc: DataFrame, tariff: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def hs_chapter_from_description(cargodesc: DataFrame, tariff: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Learn the HS chapter of a cargo line from its description and predict it for every line.
 
     Training rows are the labelled lines of bills outside the hold-out; the
     model is multinomial Naive Bayes over hashed word counts (letters and digits
     runs, lower-cased). Every keyed line with a description gets a prediction,
-    always a chapter seen in training.
+    always a chapter seen in training. The model holds one weight per
+    (chapter, hashed feature), about 100 x 65536 doubles, a size fixed by
+    ``num_features`` and not by the data, and it is broadcast for scoring.
     """
     lines = cargodesc.where(F.col(KEY).isNotNull() & F.col("description_text").isNotNull()
                             & (F.col("description_text") != F.lit("")))
