@@ -40,3 +40,18 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, small):
     plan = _plan(df)
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan and "Final" in plan and partial >= 0
+
+
+def test_override_lookup_is_broadcast_only_under_the_size_threshold(spark, small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+        assert "BroadcastHashJoin" in _plan(catalog.consignee_country_override(spark, small))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        df = catalog.consignee_country_override(spark, small)
+        df.collect()
+        assert "BroadcastHashJoin" not in _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
