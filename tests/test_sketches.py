@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from harborline import catalog
 from tests.compare import duckdb_rows
 
 NAME_KEY = "NULLIF(upper(trim(regexp_replace({c}, '\\s+', ' ', 'g'))), '')"
 
 
-def test_approx_distinct_consignees(spark, medium):
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_approx_distinct_consignees(spark, request, folder):
+    medium = request.getfixturevalue(folder)
     got = {(r[0], r[1]): r[2] for r in catalog.approx_distinct_consignees(spark, medium).collect()}
     _, exact = duckdb_rows(medium, f"""
         SELECT h.foreign_port_of_lading, strftime(h.actual_arrival_date, '%Y-%m'), count(DISTINCT k)
@@ -23,7 +27,9 @@ def test_approx_distinct_consignees(spark, medium):
         assert est == n if n < 100 else abs(est - n) <= 0.05 * n
 
 
-def test_approx_weight_quantiles_rank_bound(spark, medium):
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_approx_weight_quantiles_rank_bound(spark, request, folder):
+    medium = request.getfixturevalue(folder)
     got = {r["foreign_port_of_lading"]: r for r in catalog.approx_weight_quantiles(spark, medium).collect()}
     _, rows = duckdb_rows(medium, """
         SELECT foreign_port_of_lading, list_sort(list(w)) FROM (
@@ -40,7 +46,9 @@ def test_approx_weight_quantiles_rank_bound(spark, medium):
             assert any(abs(p - target) <= 0.01 * n + 1e-9 for p in positions), (port, col)
 
 
-def test_approx_top_descriptions_thresholds(spark, medium):
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_approx_top_descriptions_thresholds(spark, request, folder):
+    medium = request.getfixturevalue(folder)
     got = {r[0]: r[1] for r in catalog.approx_top_descriptions(spark, medium).collect()}
     _, rows = duckdb_rows(medium, f"""
         SELECT k, count(*) FROM (SELECT {NAME_KEY.format(c='description_text')} AS k FROM ams_cargodesc)
