@@ -35,12 +35,17 @@ def read_header_stream(spark: SparkSession, watch_dir: str, fmt: str = "csv",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+#: Files one micro-batch takes at most, so a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
 def start_feed_append(spark: SparkSession, watch_dir: str, lake_path: str, checkpoint: str,
-                      fmt: str = "csv", available_now: bool = True) -> StreamingQuery:
+                      fmt: str = "csv", available_now: bool = True,
+                      max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Clean arriving header rows as the published header and append them to a Parquet table.
 
     The file sink records every committed batch in the table's metadata log,
@@ -48,14 +53,15 @@ def start_feed_append(spark: SparkSession, watch_dir: str, lake_path: str, check
     no file is skipped or appended twice. Read the table with
     ``spark.read.parquet(lake_path)``, which honours that log.
     """
-    cleaned = clean_header(read_header_stream(spark, watch_dir, fmt))
+    cleaned = clean_header(read_header_stream(spark, watch_dir, fmt, max_files_per_trigger))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", lake_path))
     return _trigger(writer, available_now).start()
 
 
 def start_weight_by_month(spark: SparkSession, watch_dir: str, result_path: str, checkpoint: str,
-                          fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                          fmt: str = "parquet", available_now: bool = True,
+                          max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Keep the monthly weight statistics current as header rows arrive.
 
     The per-month sums, counts, maxima and minima live in the checkpointed
@@ -65,7 +71,7 @@ def start_weight_by_month(spark: SparkSession, watch_dir: str, result_path: str,
     rewrites its own snapshot. Read the current result with
     :func:`read_weight_by_month`.
     """
-    summary = weight_by_month(read_header_stream(spark, watch_dir, fmt))
+    summary = weight_by_month(read_header_stream(spark, watch_dir, fmt, max_files_per_trigger))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{result_path.rstrip('/')}/epoch={epoch:012d}")
@@ -88,7 +94,8 @@ def read_weight_by_month(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def start_dedupe(spark: SparkSession, watch_dir: str, out_path: str, checkpoint: str,
-                 fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                 fmt: str = "parquet", available_now: bool = True,
+                 max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Append each distinct header row once, however often and whenever its repeats arrive.
 
     Every column takes part in the comparison (NULLs equal). The rows already
@@ -96,7 +103,7 @@ def start_dedupe(spark: SparkSession, watch_dir: str, out_path: str, checkpoint:
     cluster; with no event time to expire them, the state holds one entry per
     distinct row, so a disk-backed state store suits large feeds.
     """
-    rows = read_header_stream(spark, watch_dir, fmt)
+    rows = read_header_stream(spark, watch_dir, fmt, max_files_per_trigger)
     distinct = rows.dropDuplicates(rows.columns)
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
