@@ -16,8 +16,8 @@ therefore built from joins that stay linear and splittable:
   row. A key-less row can thus only meet rows of its own input, so it comes out
   once, padded with NULLs, and key-less rows spread over many buckets instead
   of piling into one partition;
-* a *spine* of the distinct join keys of all inputs, noting which keys the
-  largest input has (a partial aggregate combines a hot key map-side);
+* a *spine* of the distinct join keys of all inputs, counting each key's rows
+  in the largest input (a partial aggregate combines a hot key map-side);
 * left joins of the smaller inputs onto the spine, all on the spine's own key
   columns, so they reuse one hash partitioning instead of re-shuffling after
   every join;
