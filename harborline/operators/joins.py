@@ -17,10 +17,11 @@ therefore built from joins that stay linear and splittable:
   once, padded with NULLs, and key-less rows spread over many buckets instead
   of piling into one partition;
 * a *spine* of the distinct join keys of all inputs, counting each key's rows
-  in the largest input (a partial aggregate combines a hot key map-side);
+  in every input (a partial aggregate combines a hot key map-side);
 * left joins of the smaller inputs onto the spine, all on the spine's own key
   columns, so they reuse one hash partitioning instead of re-shuffling after
-  every join;
+  every join; a key that is hot in one of them is salted as below, and a
+  salted repeat that meets nothing is dropped;
 * for keys the largest input has, an inner join of that chain with it; keys
   it lacks pass through without a join. A key with more rows in the largest
   input than a threshold is *hot*: its rows there get a hash salt in
@@ -78,6 +79,10 @@ def hot_keys(df: DataFrame | None, on: Sequence[str], hot_key_rows: int = HOT_KE
     if counts is None:
         counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
     total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    return _hot_table(counts, on, total, largest, hot_key_rows)
+
+
+def _hot_table(counts: DataFrame, on: Sequence[str], total, largest, hot_key_rows: int) -> DataFrame | None:
     threshold = max(hot_key_rows, -(-(total or 0) // MAX_HOT_KEYS))
     if (largest or 0) <= threshold:
         return None
@@ -86,6 +91,27 @@ def hot_keys(df: DataFrame | None, on: Sequence[str], hot_key_rows: int = HOT_KE
     return counts.sparkSession.createDataFrame(hot.collect(), hot.schema)
 
 
+def _salted_left(chain: DataFrame, df: DataFrame, on: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """``chain LEFT JOIN df`` that splits the hot keys of ``df`` over several tasks.
+
+    A hot key's chain rows are repeated once per salt and its ``df`` rows each
+    get one salt. A repeat that meets nothing is dropped: a hot key has rows in
+    ``df``, so such padding would be spurious.
+    """
+    if hot is None:
+        return chain.join(df, list(on), "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted_df = (df.join(F.broadcast(hot), list(on), "left")
+                 .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                             .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+                 .drop("_salts").withColumn("_present", F.lit(True)))
+    salted_chain = (chain.join(F.broadcast(hot), list(on), "left")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))))
+    joined = salted_chain.join(salted_df, [*on, "_salt"], "left")
+    return (joined.where(F.col("_salts").isNull() | F.col("_present").isNotNull())
+            .drop("_salt", "_salts", "_present"))
+
+
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
               hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``on`` that splits the hot keys of ``big`` over several tasks.
@@ -114,9 +140,10 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
 def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Full outer equi-join of several inputs on ``key``, as a product per key value.
 
-    Put the input with the most rows per key last: it is the one whose hot keys
-    are salted. Non-key column names must not repeat across inputs. The key
-    spine is checkpointed to the session's shared checkpoint folder.
+    Put the input with the most rows per key last: it joins the chain last, by
+    an inner join. Hot keys of every input are salted. Non-key column names
+    must not repeat across inputs. The key spine, with each key's row count per
+    input, is checkpointed to the session's shared checkpoint folder.
     Columns: ``key``, then the inputs' other columns in input order.
     """
     seen: set[str] = set()
@@ -128,17 +155,20 @@ def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int
     checkpoint_root(inputs[0].sparkSession)
     keyed = [_with_join_key(df, key, i) for i, df in enumerate(inputs)]
     on = [_K, _T]
-    last = len(keyed) - 1
-    spine = (_union([df.select(*on, F.lit(1 if i == last else 0).alias("_big_rows"))
+    n, last = len(keyed), len(keyed) - 1
+    rows = [f"_rows{j}" for j in range(n)]
+    spine = (_union([df.select(*on, *[F.lit(1 if j == i else 0).alias(rows[j]) for j in range(n)])
                      for i, df in enumerate(keyed)])
-             .groupBy(*on).agg(F.sum("_big_rows").alias("_big_rows"))
+             .groupBy(*on).agg(*[F.sum(r).alias(r) for r in rows])
              .checkpoint())
-    hot = hot_keys(None, on, hot_key_rows, counts=spine.select(*on, F.col("_big_rows").alias("_rows")))
+    stats = spine.agg(*[F.sum(r) for r in rows], *[F.max(r) for r in rows]).first()
+    hots = [_hot_table(spine.select(*on, F.col(rows[j]).alias("_rows")), on, stats[j], stats[n + j], hot_key_rows)
+            for j in range(n)]
     chain = spine
-    for df in keyed[:-1]:
-        chain = chain.join(df, on, "left")
-    matched = skew_join(keyed[-1], chain.where(F.col("_big_rows") > 0), on, "inner", hot)
-    unmatched = chain.where(F.col("_big_rows") == 0)
+    for j, df in enumerate(keyed[:-1]):
+        chain = _salted_left(chain, df, on, hots[j])
+    matched = skew_join(keyed[-1], chain.where(F.col(rows[last]) > 0), on, "inner", hots[last])
+    unmatched = chain.where(F.col(rows[last]) == 0)
     out = _union([matched, unmatched])
     merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)
     return out.select(merged, *[c for df in inputs for c in df.columns if c != key])

@@ -83,3 +83,15 @@ def test_skew_join_splits_hot_keys_exactly(spark):
         want = Counter(tuple(r) for r in bdf.join(sdf, ["k"], how).collect())
         assert got == want, how
     assert hot_keys(bdf, ["k"], hot_key_rows=1000) is None
+
+
+def test_hot_keys_of_every_input_are_salted_and_stay_exact(spark):
+    # Built rows: key 7 is hot in the first input, key 8 in the second, key 9 in the last.
+    a = [(7, f"a{i}") for i in range(30)] + [(8, "a8"), (1, "a1"), (None, "a-null")]
+    b = [(8, f"b{i}") for i in range(25)] + [(7, "b7"), (7, "b7x"), (2, "b2"), (None, "b-null")]
+    c = [(9, f"c{i}") for i in range(40)] + [(7, "c7"), (1, "c1"), (None, "c-null")]
+    frames = [spark.createDataFrame(a, "identifier bigint, a string"),
+              spark.createDataFrame(b, "identifier bigint, b string"),
+              spark.createDataFrame(c, "identifier bigint, c string")]
+    joined = outer_product(frames, hot_key_rows=10)
+    assert Counter(tuple(r) for r in joined.collect()) == _brute([a, b, c])
