@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import byte_pairs
+from harborline.llm import byte_pairs, language_id, quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,24 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def _held_out() -> Column:
+    """Every fourth document, chosen by its id, is kept from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents not held out."""
+    documents = _table(spark, sf_dir, "documents")
+    predict = language_id.predictor(spark, language_id.fit(documents.where(~_held_out())))
+    return (documents.select("doc_id", _held_out().alias("held_out"), predict("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels not held out."""
+    documents, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    score = quality.scorer(spark, quality.fit(documents, labels.where(~_held_out())))
+    return (documents.select("doc_id", _held_out().alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
