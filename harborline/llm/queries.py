@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import byte_pairs, language_id, quality
+from harborline.llm import byte_pairs, language_id, packing, quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     score = quality.scorer(spark, quality.fit(documents, labels.where(~_held_out())))
     return (documents.select("doc_id", _held_out().alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 1024 tokens."""
+    return packing.pack(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), end_id=2, size=1024)
