@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborline.functions.text import match_key, name_key
 from harborline.operators.bills import KEY, bill_facts, bill_pairs
-from harborline.operators.joins import hot_keys, skew_join
+from harborline.operators.components import component_labels
 from harborline.session import checkpoint_root
 
-#: Rounds of label propagation after which the job gives up with an error
-#: rather than return components that have not converged.
-MAX_ROUNDS = 1000
-
 
 def _address_key(consignee: DataFrame) -> F.Column:
     addr = match_key("consignee_address_1", empty_as_null=False)
@@ -26,32 +22,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, src: str, dst: str)
     """Label every node of ``nodes`` (column ``node``) with the smallest node of its component.
 
     ``edges`` link nodes (``src``) through hubs (``dst``): two nodes sharing a
-    hub are connected. Labels spread by repeated minimum over hubs and back
-    until no label changes, so the number of rounds is the graph's hub-hop
-    diameter. The links and each round's labels are checkpointed to the shared
-    checkpoint folder, which keeps lineage short and survives lost executors.
-    A node or hub with a very large share of the links is split over several
-    tasks (:func:`harborline.operators.joins.skew_join`).
+    hub are connected. It is enough to link each node to the smallest node of
+    each of its hubs, which keeps a hub with many nodes from pairing them all.
     """
-    spark: SparkSession = nodes.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("hub")).distinct().checkpoint()
-    hot_nodes, hot_hubs = hot_keys(links, ["node"]), hot_keys(links, ["hub"])
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for _ in range(MAX_ROUNDS):
-        hub_min = (skew_join(links, labels, ["node"], "inner", hot_nodes)
-                   .groupBy("hub").agg(F.min("label").alias("hub_label")))
-        via_hub = (skew_join(links, hub_min, ["hub"], "inner", hot_hubs)
-                   .groupBy("node").agg(F.min("hub_label").alias("via")))
-        step = (labels.join(via_hub, "node", "left")
-                .select("node", "label",
-                        F.least("label", F.coalesce("via", "label")).alias("new_label"))
-                .checkpoint())
-        changed = step.where(F.col("new_label") != F.col("label")).count()
-        labels = step.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    checkpoint_root(nodes.sparkSession)
+    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("hub")).dropna()
+    smallest = links.groupBy("hub").agg(F.min("src").alias("dst")).checkpoint()
+    labels = component_labels(links.join(smallest, "hub"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("label")))
 
 
 def consignee_entity_resolution(consignee: DataFrame) -> DataFrame:

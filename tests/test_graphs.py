@@ -98,3 +98,43 @@ def test_entity_weight_counts_each_bill_once_per_company(spark):
     assert out["ACMEHOLDINGS"][:2] == (2, 2)
     assert out["ACMEHOLDINGS"][2] == pytest.approx(200 + 2204 / 2.2046)
     assert out["DELTA"] == (1, 2, None)
+
+
+def _components(pairs):
+    """Brute force: repeatedly give both ends of a link the smaller label."""
+    label = {n: n for p in pairs for n in p}
+    while any(label[a] != label[b] for a, b in pairs):
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_a_long_chain_resolves_in_few_rounds(spark, monkeypatch):
+    from harborline.operators import components
+
+    rounds = []
+    state = components._state
+    monkeypatch.setattr(components, "_state", lambda edges: rounds.append(1) or state(edges))
+    order = np.random.default_rng(5).permutation(600).tolist()
+    pairs = list(zip(order, order[1:]))
+    got = components.component_labels(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()
+    assert {r["node"]: r["component"] for r in got} == {n: 0 for n in range(1, 600)}
+    assert len(rounds) <= 20
+
+
+def test_component_labels_equal_brute_force(spark):
+    from harborline.operators.components import component_labels
+
+    rng = np.random.default_rng(3)
+    pairs = [tuple(sorted(p)) for p in rng.integers(0, 150, (90, 2)).tolist()]
+    pairs += [(200, n) for n in range(201, 260)] + [(7, 7)]
+    expected = {n: c for n, c in _components(pairs).items() if n != c}
+    rows = [*pairs, *[(b, a) for a, b in pairs[:20]], (None, 3), (300, None)]
+    got = component_labels(spark.createDataFrame(rows, "src bigint, dst bigint")).collect()
+    assert {r["node"]: r["component"] for r in got} == expected and len(got) == len(expected)
+
+
+def test_no_links_give_no_components(spark):
+    from harborline.operators.components import component_labels
+
+    assert component_labels(spark.createDataFrame([], "src string, dst string")).count() == 0
