@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import byte_pairs, language_id, packing, quality
+from harborline.llm import byte_pairs, language_id, near_vectors, neighbours, packing, quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,14 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
     return packing.pack(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), end_id=2, size=1024)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector among all others."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vectors of one label linked by a cosine of 0.93 or more, and their components."""
+    return near_vectors.near_duplicates(_table(spark, sf_dir, "embeddings"), least=0.93)
