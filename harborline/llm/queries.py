@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import byte_pairs, language_id, near_vectors, neighbours, packing, quality
+from harborline.llm import byte_pairs, language_id, near_texts, near_vectors, neighbours, packing, personal_data, quality, secret_scan, spans
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,28 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors of one label linked by a cosine of 0.93 or more, and their components."""
     return near_vectors.near_duplicates(_table(spark, sf_dir, "embeddings"), least=0.93)
+
+
+def _span_digests(found: DataFrame, column: str, base: list[str]) -> DataFrame:
+    """Counts of the base kinds, a digest of their spans and the list of all spans."""
+    of_base = spans.of_kinds(F.col(column), base)
+    counts = [F.size(spans.of_kinds(F.col(column), [kind])).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(spans.listing(of_base), 256).alias("base_sha256"),
+                        spans.listing(F.col(column)).alias("spans"))
+
+
+def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    found = secret_scan.scan(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return _span_digests(found.select("doc_id", "secrets"), "secrets", [r.kind for r in secret_scan.BASE])
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data, and words that disclose it, in every document."""
+    found = personal_data.find(_table(spark, sf_dir, "documents"))
+    return _span_digests(found, "found", [r.kind for r in personal_data.BASE])
+
+
+def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.8 or more of their word five-grams."""
+    return near_texts.join_similar(_table(spark, sf_dir, "documents"), least=0.8, words=5)
