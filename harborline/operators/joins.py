@@ -11,28 +11,18 @@ adaptive execution cannot split a skewed partition of a full outer join, whose
 sort-merge form also holds both sides of a key in memory. The product is
 therefore built from joins that stay linear and splittable:
 
-* every row gets a two-part join key: (identifier, '') when it has one, and
-  (0, tag) when it has none, the tag naming its input and a hash bucket of the
-  row. A key-less row can thus only meet rows of its own input, so it comes out
-  once, padded with NULLs, and key-less rows spread over many buckets instead
-  of piling into one partition;
-* a *spine* of the distinct join keys of all inputs, counting each key's rows
-  in every input (a partial aggregate combines a hot key map-side);
-* left joins of the smaller inputs onto the spine, all on the spine's own key
-  columns, so they reuse one hash partitioning instead of re-shuffling after
-  every join; a key that is hot in one of them is salted as below, and a
-  salted repeat that meets nothing is dropped;
-* for keys the largest input has, an inner join of that chain with it; keys
-  it lacks pass through without a join. A key with more rows in the largest
-  input than a threshold is *hot*: its rows there get a hash salt in
-  ``[0, S)`` and its chain rows are repeated S times, so S tasks share it and
-  each pair still meets exactly once. The threshold is at least 1/1024 of that
-  input, so there are at most 1024 hot keys, a proven bound that lets their
-  salt counts be broadcast. Without a hot key the join is a plain inner join.
+* a *spine* of the distinct keys of all inputs, counting each key's rows in every
+  input (a partial aggregate combines a hot key map-side);
+* one left join per input onto the spine. A key with more rows in an input than a
+  threshold is *hot*: its rows there get a hash salt in ``[0, S)`` and its chain
+  rows are repeated S times, so S tasks share it and each pair still meets exactly
+  once. A salted repeat that meets nothing is dropped;
+* rows without a key match nothing, so they skip the joins and are added at the end.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,15 +32,11 @@ from harborline.session import checkpoint_root
 
 KEY = "identifier"
 
-#: Hash buckets that key-less rows of one input are spread over.
-UNKEYED_BUCKETS = 64
-#: Rows of one key in the largest input above which the key is split, and the
-#: most keys that can be hot (the threshold rises to 1/MAX_HOT_KEYS of the input).
+#: Rows of one key above which the key is split, each part about this large.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1024
-
-_K, _T = "_join_key", "_join_tag"
-
+#: Most keys that are split: few enough small rows to broadcast. Beyond 10 billion
+#: rows the largest keys come first, which leaves none with over 1/MAX_HOT_KEYS of an input.
+MAX_HOT_KEYS = 100_000
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -59,12 +45,13 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _with_join_key(df: DataFrame, key: str, index: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(UNKEYED_BUCKETS))
-    tag = F.when(F.col(key).isNull(), F.concat(F.lit(f"{index}#"), bucket.cast("string"))).otherwise(F.lit(""))
-    others = [c for c in df.columns if c != key]
-    return df.select(F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)).alias(_K),
-                     tag.alias(_T), *others)
+def _row_hash(df: DataFrame) -> F.Column:
+    """A hash that a row keeps when it is computed again.
+
+    Fractions are left out: the last digits of a sum depend on the order in which rows arrive.
+    """
+    stable = [c for c, kind in df.dtypes if not re.search("float|double|map<", kind)]
+    return F.xxhash64(*[F.col(c) for c in stable])
 
 
 def hot_keys(df: DataFrame | None, on: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS,
@@ -87,7 +74,7 @@ def _hot_table(counts: DataFrame, on: Sequence[str], total, largest, hot_key_row
     if (largest or 0) <= threshold:
         return None
     hot = counts.where(F.col("_rows") > threshold).select(
-        *on, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias("_salts"))
+        *on, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_salts"))
     return counts.sparkSession.createDataFrame(hot.collect(), hot.schema)
 
 
@@ -100,7 +87,7 @@ def _salted_left(chain: DataFrame, df: DataFrame, on: Sequence[str], hot: DataFr
     """
     if hot is None:
         return chain.join(df, list(on), "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = _row_hash(df)
     salted_df = (df.join(F.broadcast(hot), list(on), "left")
                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                              .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
@@ -126,7 +113,7 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
         raise ValueError("skew_join keeps big's rows: use 'inner' or 'left'")
     if hot is None:
         return big.join(small, list(on), how)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    row_hash = _row_hash(big)
     salted_big = (big.join(F.broadcast(hot), list(on), "left")
                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                               .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
@@ -140,11 +127,11 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
 def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Full outer equi-join of several inputs on ``key``, as a product per key value.
 
-    Put the input with the most rows per key last: it joins the chain last, by
-    an inner join. Hot keys of every input are salted. Non-key column names
-    must not repeat across inputs. The key spine, with each key's row count per
-    input, is checkpointed to the session's shared checkpoint folder.
-    Columns: ``key``, then the inputs' other columns in input order.
+    Put the input with the most rows per key last, so that earlier joins stay small.
+    Hot keys of every input are salted. Non-key column names must not repeat across
+    inputs. The key spine, with each key's row count per input, is checkpointed to the
+    session's shared checkpoint folder. Columns: ``key``, then the inputs' other
+    columns in input order.
     """
     seen: set[str] = set()
     for df in inputs:
@@ -153,25 +140,20 @@ def outer_product(inputs: Sequence[DataFrame], key: str = KEY, hot_key_rows: int
             raise ValueError(f"columns in more than one input: {sorted(clash)}")
         seen |= set(df.columns) - {key}
     checkpoint_root(inputs[0].sparkSession)
-    keyed = [_with_join_key(df, key, i) for i, df in enumerate(inputs)]
-    on = [_K, _T]
-    n, last = len(keyed), len(keyed) - 1
-    rows = [f"_rows{j}" for j in range(n)]
-    spine = (_union([df.select(*on, *[F.lit(1 if j == i else 0).alias(rows[j]) for j in range(n)])
+    keyed = [df.where(F.col(key).isNotNull()) for df in inputs]
+    rows = [f"_rows{j}" for j in range(len(inputs))]
+    spine = (_union([df.select(key, *[F.lit(int(j == i)).alias(r) for j, r in enumerate(rows)])
                      for i, df in enumerate(keyed)])
-             .groupBy(*on).agg(*[F.sum(r).alias(r) for r in rows])
+             .groupBy(key).agg(*[F.sum(r).alias(r) for r in rows])
              .checkpoint())
     stats = spine.agg(*[F.sum(r) for r in rows], *[F.max(r) for r in rows]).first()
-    hots = [_hot_table(spine.select(*on, F.col(rows[j]).alias("_rows")), on, stats[j], stats[n + j], hot_key_rows)
-            for j in range(n)]
-    chain = spine
-    for j, df in enumerate(keyed[:-1]):
-        chain = _salted_left(chain, df, on, hots[j])
-    matched = skew_join(keyed[-1], chain.where(F.col(rows[last]) > 0), on, "inner", hots[last])
-    unmatched = chain.where(F.col(rows[last]) == 0)
-    out = _union([matched, unmatched])
-    merged = F.when(F.col(_T) == F.lit(""), F.col(_K)).alias(key)
-    return out.select(merged, *[c for df in inputs for c in df.columns if c != key])
+    chain = spine.select(key)
+    for j, df in enumerate(keyed):
+        hot = _hot_table(spine.select(key, F.col(rows[j]).alias("_rows")), [key], stats[j], stats[len(rows) + j],
+                         hot_key_rows)
+        chain = _salted_left(chain, df, [key], hot)
+    columns = [key, *[c for df in inputs for c in df.columns if c != key]]
+    return _union([chain.select(*columns), *[df.where(F.col(key).isNull()) for df in inputs]]).select(*columns)
 
 
 def join_header_consignee(header: DataFrame, consignee: DataFrame) -> DataFrame:

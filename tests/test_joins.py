@@ -95,3 +95,31 @@ def test_hot_keys_of_every_input_are_salted_and_stay_exact(spark):
               spark.createDataFrame(c, "identifier bigint, c string")]
     joined = outer_product(frames, hot_key_rows=10)
     assert Counter(tuple(r) for r in joined.collect()) == _brute([a, b, c])
+
+
+def test_rows_without_key_survive_a_changed_recomputation(spark):
+    """Sums of fractions may end in other digits each time they are computed."""
+    import numpy as np
+    import pyarrow as pa
+
+    def shaken(batches):
+        for b in batches:
+            noise = np.random.default_rng().normal(size=b.num_rows) * 1e-9
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(b.column(1).to_numpy() + noise)], ["identifier", "w"])
+
+    rows = [(None if i % 3 else i // 10, float(i)) for i in range(300)]
+    left = spark.createDataFrame(rows, "identifier bigint, w double").mapInArrow(shaken, "identifier bigint, w double")
+    right = spark.createDataFrame([(i, i) for i in range(0, 40, 2)] * 12, "identifier bigint, n int")
+    for limit in (5, 100_000):
+        got = outer_product([left, right], hot_key_rows=limit).collect()
+        assert sorted(round(r.w) for r in got if r.identifier is None) == [i for i in range(300) if i % 3]
+        pairs = Counter(r.identifier for r in got if r.identifier is not None)
+        own = Counter(i // 10 for i in range(0, 300, 3))
+        assert pairs == {k: max(own[k], 1) * (12 if k % 2 == 0 and k < 40 else 1) for k in {*own, *range(0, 40, 2)}}
+
+
+def test_slices_of_a_hot_key_stay_near_the_row_target(spark):
+    from harborline.operators.joins import hot_keys
+
+    rows = spark.createDataFrame([(1, i) for i in range(1000)] + [(2, 0)], "k int, v int")
+    assert [tuple(r) for r in hot_keys(rows, ["k"], hot_key_rows=50).collect()] == [(1, 20)]
