@@ -20,7 +20,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from harborline import schemas
 from harborline.operators.cleaning import clean_billgen
 
 BUCKET = "key_bucket"
@@ -31,10 +33,25 @@ BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 16
 
 
+def _folder(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether the table has data; a first merge that was killed can leave a folder without any."""
+    fs, _ = _folder(spark, path)
+    return bool(fs.globStatus(_folder(spark, f"{path}/{BUCKET}=*/part-*")[1]))
+
+
+def _check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Keep the number of buckets beside the table, and refuse another: it would file keys twice."""
+    fs, mark = _folder(spark, f"{path}/_buckets/{buckets}")
+    marks = [f.getPath().getName() for f in fs.globStatus(_folder(spark, f"{path}/_buckets/*")[1]) or []]
+    if not marks:
+        fs.mkdirs(mark)
+    elif str(buckets) not in marks:
+        raise ValueError(f"the table at {path} has {marks[0]} buckets, not {buckets}")
 
 
 def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
@@ -42,10 +59,10 @@ def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The keyed table without its bucket column, or None when it does not exist yet."""
+def read_latest(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The keyed table without its bucket column; empty, with ``schema``, while nothing was merged."""
     if not _exists(spark, table_path):
-        return None
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).drop(BUCKET)
 
 
@@ -67,21 +84,21 @@ def upsert_latest(spark: SparkSession, table_path: str, updates: DataFrame, key:
                   order: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Merge ``updates`` into the keyed table at ``table_path``; returns the buckets rewritten.
 
-    ``buckets`` must stay the same for the life of a table.
+    ``buckets`` must stay the same for the life of a table; another number is refused.
     """
     incoming = updates.where(F.col(key).isNotNull())
     # At most ``buckets`` small integers come back to the driver.
     touched = sorted(r[0] for r in incoming.select(key_bucket(key, buckets).alias(BUCKET)).distinct().collect())
     if not touched:
         return []
+    _check_buckets(spark, table_path, buckets)
     if _exists(spark, table_path):
         old = (spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
                .select(*incoming.columns))
         incoming = old.unionByName(incoming)
     merged = latest_per_key(incoming, key, order).withColumn(BUCKET, key_bucket(key, buckets))
-    # One row per key now, so grouping the rows of a bucket into one task writes
-    # one file per bucket without creating a hot task.
-    (merged.repartition(F.col(BUCKET)).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    # Rebalancing writes few files per bucket, and splits a large bucket over several tasks.
+    (merged.hint("rebalance", F.col(BUCKET)).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(BUCKET).parquet(table_path))
     return touched
 
@@ -98,3 +115,9 @@ def upsert_billgen(spark: SparkSession, table_path: str, billgen_batch: DataFram
     than any real date.
     """
     return upsert_latest(spark, table_path, clean_billgen(billgen_batch), "identifier", BILLGEN_ORDER, buckets)
+
+
+def read_latest_billgen(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest bill-of-lading record of every bill; no rows while nothing was merged."""
+    raw = spark.createDataFrame([], schemas.schema("ams_billgen"))
+    return read_latest(spark, table_path, clean_billgen(raw).schema)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from harborline import schemas
-from harborline.plans.upsert import read_latest, upsert_billgen
+from harborline.plans.upsert import read_latest_billgen, upsert_billgen
 from harborline.session import work_path
 
 # Made-up bill-of-lading records: several versions of bill 1, a tie on bill 2, bad dates on bill 3,
@@ -26,7 +28,7 @@ def _merge(spark, batches, buckets=8):
     path = work_path(spark, "upsert-test")
     touched = [upsert_billgen(spark, path, spark.createDataFrame(rows, schemas.schema("ams_billgen")), buckets)
                for rows in batches]
-    return path, {tuple(r) for r in read_latest(spark, path).collect()}, touched
+    return path, {tuple(r) for r in read_latest_billgen(spark, path).collect()}, touched
 
 
 def test_latest_record_per_bill(spark):
@@ -53,3 +55,19 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert touched[0] == sorted(set(touched[0])) and len(touched[0]) == 3
     assert len(touched[1]) == 1
     assert upsert_billgen(spark, path, spark.createDataFrame([ROWS[-1]], schemas.schema("ams_billgen"))) == []
+
+
+def test_merges_after_a_killed_first_one_and_refuses_other_buckets(spark, small, tmp_path):
+    from harborline.sources.parquet import read_table
+
+    path = str(tmp_path / "latest")
+    raw = read_table(spark, small, "ams_billgen")
+    upsert_billgen(spark, path, raw.where("identifier IS NULL"))
+    assert read_latest_billgen(spark, path).count() == 0
+    (tmp_path / "latest" / "_temporary").mkdir(parents=True)  # what a merge that was killed leaves
+    assert upsert_billgen(spark, path, raw, buckets=4)
+    expected = raw.where("identifier IS NOT NULL").select("identifier").distinct().count()
+    assert read_latest_billgen(spark, path).count() == expected
+    with pytest.raises(ValueError, match="buckets"):
+        upsert_billgen(spark, path, raw, buckets=5)
+    assert read_latest_billgen(spark, path).count() == expected
