@@ -1,8 +1,9 @@
 """Ready-made jobs over a folder of manifest tables.
 
 Each function takes a session and ``root``, a folder holding the tables as
-``root/<table>.parquet`` (``ams_header.parquet`` and so on), and returns a lazy
-DataFrame; nothing runs until the caller acts on it. The functions only wire
+``root/<table>.parquet`` (``ams_header.parquet`` and so on), and returns a
+DataFrame. Jobs that need statistics, several rounds or a model run Spark jobs while
+they build it; the others run nothing until the caller acts. The functions only wire
 tables to the operators in :mod:`harborline.operators`, which hold the logic.
 """
 
@@ -395,3 +396,8 @@ def importer_commodity_mix(spark: SparkSession, root: str) -> DataFrame:
 def lading_port_seasonality(spark: SparkSession, root: str) -> DataFrame:
     """Each lading port's monthly weight as a share of its yearly weight."""
     return trends.lading_port_seasonality(_t(spark, root, "ams_header"))
+
+
+def importer_growth_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Importers ranked by the growth of their shipped weight over the last six months."""
+    return parties.importer_growth_leads(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))

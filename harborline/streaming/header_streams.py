@@ -110,8 +110,11 @@ def start_dedupe(spark: SparkSession, watch_dir: str, out_path: str, checkpoint:
     return _trigger(writer, available_now).start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``available_now`` query to finish, raising its error if it failed."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``available_now`` query to finish, raising its error if it failed.
+
+    Waits as long as it takes unless the caller sets a limit.
+    """
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
