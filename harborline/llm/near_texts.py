@@ -28,7 +28,7 @@ from harborline.session import work_path
 #: Min-hashes in a sketch, and tokens on a path.
 SKETCH, DEPTH = 128, 3
 #: Sets in a bucket, and texts on one side of a tile, that are compared in one task.
-BUCKET, TILE = 1000, 400
+BUCKET, TILE = 1000, 128
 #: Words whose hash a worker remembers.
 REMEMBERED = 600_000
 
