@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborline.llm.workers import ship, slices
@@ -29,29 +31,30 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Model:
-    """Costs of words and character n-grams, one column a language."""
+    """Costs of words and character n-grams: one row a feature, one column a language."""
 
     def __init__(self, languages: list[str], rows: list[tuple[str, bool, str, int, int]], longest: int) -> None:
         """``rows`` holds (language, is a word, feature, its count, all counts of that kind)."""
         self.languages, self.longest = languages, longest
+        self.words: dict[str, int] = {}
+        self.grams: dict[str, int] = {}
+        for _, is_word, feature, _, _ in rows:
+            (self.words if is_word else self.grams).setdefault(feature, len(self.words) + len(self.grams))
+        self.costs = np.full((len(self.words) + len(self.grams), len(languages)), ABSENT, dtype="f4")
         column = {language: i for i, language in enumerate(languages)}
-        self.words: dict[str, np.ndarray] = {}
-        self.grams: dict[str, np.ndarray] = {}
         for language, is_word, feature, n, total in rows:
-            costs = (self.words if is_word else self.grams).setdefault(
-                feature, np.full(len(languages), ABSENT, dtype="f4"))
-            costs[column[language]] = -np.log10(n / total)
-
-    def cost(self, word: str) -> np.ndarray | None:
-        """Costs of a word by language; None if nothing in it is known."""
-        if word in self.words:
-            return self.words[word]
-        spaced = f" {word} "
+            self.costs[(self.words if is_word else self.grams)[feature], column[language]] = -np.log10(n / total)
+
+    def features(self, word: str) -> list[int]:
+        """Rows whose mean is the cost of a word; none if nothing in it is known."""
+        if (known := self.words.get(word)) is not None:
+            return [known]
+        spaced, grams = f" {word} ", self.grams
         for size in range(min(self.longest, len(spaced)), 0, -1):
-            known = [g for i in range(len(spaced) - size + 1) if (g := self.grams.get(spaced[i:i + size])) is not None]
-            if known:
-                return np.mean(known, axis=0)
-        return None
+            found = [g for i in range(len(spaced) - size + 1) if (g := grams.get(spaced[i:i + size])) is not None]
+            if found:
+                return found
+        return []
 
 
 class Scorer:
@@ -66,12 +69,20 @@ class Scorer:
         # The last column counts the words that have costs.
         self.costs = np.zeros((1024, len(self.model.languages) + 1), dtype="f4")
 
-    def _learn(self, word: str) -> None:
-        at = self.row[word] = len(self.row)
-        if at == len(self.costs):
+    def _learn(self, words: set[str]) -> None:
+        """Add the costs of new words, all in one step."""
+        features = {word: self.model.features(word) for word in words}
+        known = {word: rows for word, rows in features.items() if rows}
+        first = len(self.row)
+        self.row.update(zip([*known, *(w for w in words if w not in known)], range(first, first + len(words)), strict=True))
+        while len(self.row) > len(self.costs):
             self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
-        if (cost := self.model.cost(word)) is not None:
-            self.costs[at] = [*cost, 1]
+        if known:
+            sizes = np.array([len(rows) for rows in known.values()])
+            flat = self.model.costs[[row for rows in known.values() for row in rows]]
+            new = self.costs[first:first + len(known)]
+            new[:, :-1] = np.add.reduceat(flat, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+            new[:, -1] = 1
 
     def predict(self, text: str) -> tuple[str, float]:
         words = _WORD.findall(text.lower())
@@ -80,8 +91,8 @@ class Scorer:
         if len(self.row) > REMEMBERED:
             self._forget()
         row = self.row
-        for word in set(words).difference(row):
-            self._learn(word)
+        if new := set(words).difference(row):
+            self._learn(new)
         total = self.costs[[row[w] for w in words]].sum(axis=0, dtype="f8")
         mean = total[:-1] / max(total[-1], 1)
         odds = 10.0 ** (mean.min() - mean)
@@ -89,13 +100,30 @@ class Scorer:
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
+def _least_count(repeats: dict[int, list[int]], most: int) -> int:
+    """The smallest count at which at most ``most`` features have that count or a larger one."""
+    least, kept = max(repeats) + 1, 0
+    for n in sorted(repeats, reverse=True):
+        kept += sum(repeats[n])
+        if kept > most:
+            break
+        least = n
+    return least
+
+
+@lru_cache(maxsize=1)
+def _scorer(model: Model) -> Scorer:
+    """One scorer a Python worker, kept between its tasks."""
+    return Scorer(model)
+
+
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = 20_000,
         words: int = 30_000, grams: int = 20_000, longest: int = 5) -> Model:
     """Learn from about ``sample_rows`` of the rows that have a text and a language.
 
-    Keeps the ``words`` commonest words and ``grams`` commonest character n-grams
+    Keeps at most the ``words`` commonest words and ``grams`` commonest character n-grams
     (up to ``longest`` characters, word ends as spaces) of each language, so the
-    model's size doesn't follow the input. Words of over 60 letters are left out.
+    model's size doesn't follow the input. Features of equal count stay or go together. Words of over 60 letters are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
     n = rows.count()
@@ -111,13 +139,19 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
     parts = (counts.select("lang", F.explode(pieces).alias("feature"), "n")
              .groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     found = []
-    for is_word, features, most in ((True, counts, words), (False, parts, grams)):
+    for is_word, features, most in ((True, counts, words), (False, parts.persist(), grams)):
         size = F.lit(0) if is_word else F.length("feature")
-        by = Window.partitionBy("lang", size)
-        ranked = features.select("*", F.sum("n").over(by).alias("total"),
-                                 F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "feature")).alias("place"))
-        found += [(r.lang, is_word, r.feature, r.n, r.total) for r in ranked.where(F.col("place") <= most).collect()]
-    counts.unpersist()
+        sized, totals, repeats = features.withColumn("length", size), {}, {}
+        # Few rows: a count that many features share is one row.
+        for lang, length, n_, times in sized.groupBy("lang", "length", "n").count().collect():
+            totals[lang, length] = totals.get((lang, length), 0) + n_ * times
+            repeats.setdefault(lang, {}).setdefault(n_, []).append(times)
+        least = {lang: _least_count(by_count, most) for lang, by_count in repeats.items()}
+        common = [(F.col("lang") == lang) & (F.col("n") >= n_) for lang, n_ in least.items()]
+        if common:
+            kept = sized.where(reduce(or_, common)).select("lang", "feature", "n", "length").toArrow()
+            found += [(r["lang"], is_word, r["feature"], r["n"], totals[r["lang"], r["length"]]) for r in kept.to_pylist()]
+        features.unpersist()
     languages = {}
     for language_, is_word, _, count, _ in found:
         languages[language_] = languages.get(language_, 0) + count * is_word
@@ -137,7 +171,7 @@ def predictor(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(shared.value)
+        scorer = _scorer(shared.value)
         for texts in batches:
             found = [scorer.predict(t) for part in slices(texts) for t in part]
             yield pa.array([{"lang": lang, "score": score} for lang, score in found], schema)
