@@ -113,8 +113,8 @@ def test_a_long_chain_resolves_in_few_rounds(spark, monkeypatch):
     from harborline.operators import components
 
     rounds = []
-    state = components._state
-    monkeypatch.setattr(components, "_state", lambda edges: rounds.append(1) or state(edges))
+    settled = components._settled
+    monkeypatch.setattr(components, "_settled", lambda neighbours: rounds.append(1) or settled(neighbours))
     order = np.random.default_rng(5).permutation(600).tolist()
     pairs = list(zip(order, order[1:]))
     got = components.component_labels(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()
