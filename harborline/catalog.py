@@ -401,3 +401,9 @@ def lading_port_seasonality(spark: SparkSession, root: str) -> DataFrame:
 def importer_growth_leads(spark: SparkSession, root: str) -> DataFrame:
     """Importers ranked by the growth of their shipped weight over the last six months."""
     return parties.importer_growth_leads(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"))
+
+
+def new_business_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Importing companies that are not clients yet, with what they ship and their phone numbers."""
+    return graphs.new_business_leads(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
+                                     _t(spark, root, "ams_client_account"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborline.functions.text import match_key, name_key
+from harborline.functions.text import match_key, name_key, trimmed_or_null
+from harborline.functions.units import kilograms
 from harborline.operators.bills import KEY, bill_facts, bill_pairs
 from harborline.operators.components import component_labels
 from harborline.session import checkpoint_root
@@ -109,3 +110,36 @@ def entity_weight(consignee: DataFrame, header: DataFrame, entities: DataFrame)
     per_entity = (bills.join(bill_facts(header), KEY, "left").groupBy("entity_id")
                   .agg(F.count(F.lit(1)).alias("bills"), F.sum("weight").alias("total_weight")))
     return names.join(per_entity, "entity_id").select("entity_id", "spellings", "bills", "total_weight")
+
+
+def new_business_leads(header: DataFrame, consignee: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Importing companies that are not clients under any of their names or addresses.
+
+    Importers and the accounts of the customer book are linked into companies by
+    shared addresses (street and zip code, both usable). A company with an account
+    whose status is 'Client' is left out. The others come with their distinct names,
+    bills and phone numbers, the weight of those bills and their latest arrival.
+    """
+    def address(street: str) -> F.Column:
+        return F.concat(match_key(street), F.lit("|"), match_key("zip_code")).alias("address")
+
+    importers = (consignee.where(F.col(KEY).isNotNull())
+                 .select(KEY, match_key("consignee_name").alias("name"), address("consignee_address_1"),
+                         F.when(F.col("comm_number_qualifier") == "TE", trimmed_or_null("comm_number")).alias("phone"))
+                 .where(F.col("name").isNotNull()))
+    booked = (accounts.select(match_key("company_name").alias("name"), address("street_address"), "account_status")
+              .where(F.col("name").isNotNull()))
+    places = importers.select("name", "address").unionByName(booked.select("name", "address"))
+    companies = (connected_components(places, places.withColumnRenamed("name", "node"), "name", "address")
+                 .select(F.col("node").alias("name"), F.col("label").alias("company")).checkpoint())
+    clients = booked.where(F.col("account_status") == "Client").join(companies, "name").select("company").distinct()
+    leads = importers.join(companies.join(clients, "company", "left_anti"), "name")
+    contacts = leads.groupBy("company").agg(
+        F.min("name").alias("company_id"), F.count_distinct("name").alias("names"),
+        F.sort_array(F.collect_set("phone")).alias("phones"))
+    shipped = header.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.sum(kilograms("weight", "weight_unit")).alias("weight"), F.max("actual_arrival_date").alias("arrival"))
+    totals = (leads.select("company", KEY).distinct().join(shipped, KEY, "left").groupBy("company")
+              .agg(F.count(F.lit(1)).alias("bills"), F.sum("weight").alias("total_weight"),
+                   F.max("arrival").alias("last_arrival")))
+    return contacts.join(totals, "company").select("company_id", "names", "bills", "total_weight", "last_arrival", "phones")
