@@ -35,12 +35,10 @@ def concat_datasets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a table folder, stored as ``root/name.parquet``.
 
-    Feed tables are projected to their declared columns in file order.
+    Feed tables are read with their declared columns and types, in file order.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if name in schemas.FEED_TABLES:
-        df = df.select(*schemas.columns(name))
-    return df
+    reader = spark.read.schema(schemas.schema(name)) if name in schemas.FEED_TABLES else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, root: str, names: Sequence[str] = schemas.FEED_TABLES) -> dict[str, DataFrame]:
