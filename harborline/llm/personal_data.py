@@ -47,32 +47,34 @@ BASE = (
 )
 #: The kind of the words that disclose an entity.
 TERM = "term"
+#: Occurrences of a word that the entity's overall frequency stands for when p(entity | word) is estimated.
+PRIOR = 0.5
 
 
-def _disclosing(contexts: DataFrame, words: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
+def _disclosing(contexts: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
     """(entity, term) where the term explains enough of the entity's information content.
 
-    ``contexts`` has one row (entity, context, terms) per mention, ``words`` the
-    number of times each term occurs in the corpus. Equal contexts, as copies of a
-    document have, are one piece of evidence.
+    ``contexts`` has one row (entity, terms) per mention, ``words`` the number of
+    times each term occurs in the corpus. p(entity | term) is smoothed towards
+    p(entity), so a rare term counts for less than a common one of the same share.
     """
-    near = contexts.select("entity", F.explode(F.array_distinct("terms")).alias("term"), "context")
-    pairs = (near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-             .where(F.col("contexts") >= least_contexts))
+    near = contexts.select("entity", F.explode(F.array_distinct("terms")).alias("term"))
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
     mentions = contexts.groupBy("entity").agg(F.count("*").alias("mentions"))
-    content = -F.log(F.col("mentions") / words.select(F.sum("n")).scalar())
-    revealed = F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0))) + content
+    chance = F.col("mentions") / words.select(F.sum("n")).scalar()
+    content = -F.log(chance)
+    given = (F.least("together", "n") + PRIOR * chance) / (F.col("n") + PRIOR)
+    revealed = F.log(given) + content
     return (pairs.join(words, "term").join(mentions, "entity")
             .where(revealed >= threshold * content).select("entity", "term"))
 
 
 def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.9,
-         least_contexts: int = 3, reach: int = 60) -> DataFrame:
+         reach: int = 60) -> DataFrame:
     """The key and ``found``, the spans of personal data, of every document.
 
     A word within ``reach`` characters of an entity becomes a ``term`` span where it
-    explains at least ``threshold`` of the entity's information content, seen in
-    ``least_contexts`` different contexts. Null texts count as empty; rows with repeated
+    explains at least ``threshold`` of the entity's information content. Null texts count as empty; rows with repeated
     or null keys are treated like any other.
     """
     spark = documents.sparkSession
@@ -88,7 +90,7 @@ def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshol
         entity = F.concat(span["kind"], F.lit(":"), F.when(span["kind"] == "email", F.lower(value))
                           .when(span["kind"] == "ip", value).otherwise(_digits(value)))
         context = F.concat(before, F.lit(" "), after)
-        return F.struct(entity.alias("entity"), F.xxhash64(context).alias("context"),
+        return F.struct(entity.alias("entity"),
                         F.regexp_extract_all(F.lower(context), F.lit(r"(\p{L}{3,})"), F.lit(1)).alias("terms"))
 
     path = work_path(spark, "personal")
@@ -99,7 +101,7 @@ def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshol
     contexts = found.select("row", F.explode("contexts").alias("_")).select("row", "_.*")
     words = (rows.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("n")))
-    disclosing = _disclosing(contexts, words, threshold, least_contexts)
+    disclosing = _disclosing(contexts, words, threshold)
     to_mark = (contexts.select("row", "entity").distinct().join(disclosing, "entity")
                .groupBy("row").agg(F.collect_set("term").alias("terms")))
     rule = Rule(TERM, "")
