@@ -1,7 +1,7 @@
 """Personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Then
-information theory decides which words beside them disclose them: a word reveals an
+information theory decides which words disclose them: a word reveals an
 entity as far as the entity's information content, -log p(entity), is explained by
 the word, log p(entity | word) / p(entity). Both are estimated from the whole corpus.
 Words beyond the threshold become spans too, to be removed or generalised with
@@ -47,66 +47,84 @@ BASE = (
 )
 #: The kind of the words that disclose an entity.
 TERM = "term"
-#: Occurrences of a word that the entity's overall frequency stands for when p(entity | word) is estimated.
+#: Documents with a word that the entity's overall frequency stands for when p(entity | word) is estimated.
 PRIOR = 0.5
 
 
-def _disclosing(contexts: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """(entity, term) where the term explains enough of the entity's information content.
+def _words(text: Column, found: Column, pattern: str) -> Column:
+    """The different matches of a pattern outside the found spans, in lower case."""
+    rest = spans.redact(text, F.transform(found, lambda s: s.withField("kind", F.lit(""))))
+    return F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(pattern), F.lit(0)), F.lower))
 
-    ``contexts`` has one row (entity, terms) per mention, ``words`` the number of
-    times each term occurs in the corpus. p(entity | term) is smoothed towards
-    p(entity), so a rare term counts for less than a common one of the same share.
+
+def _entities(text: Column, found: Column) -> Column:
+    """The different entities that the spans stand for, however they are written."""
+    def name(span: Column) -> Column:
+        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.concat(span["kind"], F.lit(":"), F.when(span["kind"] == "email", F.lower(value))
+                        .when(span["kind"] == "ip", value).otherwise(_digits(value)))
+
+    return F.array_distinct(F.transform(found, name))
+
+
+def _disclosing(texts: DataFrame, threshold: float) -> DataFrame:
+    """The terms that explain enough of some entity's information content.
+
+    ``texts`` has one row (doc, entities, terms, plain) per different text; its ``plain``
+    words are too short to disclose anything unless written as a name. p(entity | term)
+    is the share of the term's texts that hold the entity, smoothed towards p(entity),
+    so a rare term counts for less than a common one of the same share.
     """
-    near = contexts.select("entity", F.explode(F.array_distinct("terms")).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    mentions = contexts.groupBy("entity").agg(F.count("*").alias("mentions"))
-    chance = F.col("mentions") / words.select(F.sum("n")).scalar()
-    content = -F.log(chance)
-    given = (F.least("together", "n") + PRIOR * chance) / (F.col("n") + PRIOR)
-    revealed = F.log(given) + content
-    return (pairs.join(words, "term").join(mentions, "entity")
-            .where(revealed >= threshold * content).select("entity", "term"))
-
-
-def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.9,
-         reach: int = 60) -> DataFrame:
+    spark = texts.sparkSession
+    named = texts.select("doc", F.explode("entities").alias("entity"))
+    # Entities that stand in the same texts share all their figures and are counted once.
+    same = named.groupBy("entity").agg(F.count("*").alias("mentions"), F.bit_xor("doc").alias("_a"),
+                                       F.bit_xor(F.xxhash64("doc")).alias("_b"))
+    groups = named.join(same, "entity").select("doc", "mentions", F.struct("mentions", "_a", "_b").alias("entity")).distinct()
+    path = work_path(spark, "entities")
+    groups.write.parquet(path)
+    together = (texts.where(F.size("entities") > 0).select("doc", F.array_except("terms", "plain").alias("terms")).join(spark.read.parquet(path), "doc")
+                .select("entity", "mentions", F.explode("terms").alias("term"))
+                .groupBy("entity", "mentions", "term").agg(F.count("*").alias("together")))
+    words = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    chance = F.col("mentions") / texts.select(F.count("*")).scalar()
+    given = (F.col("together") + PRIOR * chance) / (F.col("n") + PRIOR)
+    return (together.join(words, "term").where(F.log(given / chance) >= -threshold * F.log(chance))
+            .where(chance < 1).select("term").distinct())
+
+
+def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.9) -> DataFrame:
     """The key and ``found``, the spans of personal data, of every document.
 
-    A word within ``reach`` characters of an entity becomes a ``term`` span where it
-    explains at least ``threshold`` of the entity's information content. Null texts count as empty; rows with repeated
-    or null keys are treated like any other.
+    A word that shares documents with an entity becomes a ``term`` span, in every
+    document that holds it, where it explains at least ``threshold`` of the entity's
+    information content. Equal texts are one piece of evidence. Null texts count as
+    empty; rows with repeated or null keys are treated like any other.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("key", "text"))
+    rows = rows.withColumn("doc", F.xxhash64("text"))
     body = F.col("text")
-
-    def around(span: Column) -> Column:
-        start = F.greatest(span["start"] - reach, F.lit(0))
-        before = F.regexp_replace(F.substring(body, start + 1, span["start"] - start), r"^\S*", "")
-        after = F.regexp_replace(F.substring(body, span["end"] + 1, F.lit(reach)), r"\S*$", "")
-        value = F.substring(body, span["start"] + 1, span["end"] - span["start"])
-        entity = F.concat(span["kind"], F.lit(":"), F.when(span["kind"] == "email", F.lower(value))
-                          .when(span["kind"] == "ip", value).otherwise(_digits(value)))
-        context = F.concat(before, F.lit(" "), after)
-        return F.struct(entity.alias("entity"),
-                        F.regexp_extract_all(F.lower(context), F.lit(r"(\p{L}{3,})"), F.lit(1)).alias("terms"))
+    base = spans.together([spans.find(body, r, i) for i, r in enumerate(BASE)])
 
     path = work_path(spark, "personal")
-    (rows.withColumn("found", spans.together([spans.find(body, r, i) for i, r in enumerate(BASE)]))
-     .select("row", "key", "found", F.transform("found", around).alias("contexts")).write.parquet(path))
-    found = spark.read.parquet(path)
-
-    contexts = found.select("row", F.explode("contexts").alias("_")).select("row", "_.*")
-    words = (rows.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n")))
-    disclosing = _disclosing(contexts, words, threshold)
-    to_mark = (contexts.select("row", "entity").distinct().join(disclosing, "entity")
-               .groupBy("row").agg(F.collect_set("term").alias("terms")))
-    rule = Rule(TERM, "")
+    found = F.col("found")
+    plain = F.when(F.size(found) > 0, _words(body, found, r"(?<!\p{L})\p{Ll}{2}(?!\p{L})"))
+    (rows.withColumn("found", base)
+     .select("doc", F.monotonically_increasing_id().alias("row"), _entities(body, found).alias("entities"),
+             _words(body, found, r"\p{L}{2,}").alias("terms"), plain.alias("plain")).write.parquet(path))
+    texts = spark.read.parquet(path)
+    path = work_path(spark, "copies")
+    (texts.groupBy("doc").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+     .select("doc", "first").write.parquet(path))
+    texts = texts.join(spark.read.parquet(path), "doc", "left").where(F.coalesce(F.col("row") == F.col("first"), F.lit(True)))
+
+    path = work_path(spark, "disclosing")
+    _disclosing(texts, threshold).write.parquet(path)
+    held = texts.select("doc", F.explode("terms").alias("term")).join(spark.read.parquet(path), "term")
+    path = work_path(spark, "terms")
+    held.groupBy("doc").agg(F.collect_list("term").alias("terms")).write.parquet(path)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    marked = (rows.join(to_mark, "row").dropDuplicates(["row"])
-              .select("row", spans.find(F.col("text"), rule, len(BASE), pattern).alias("more")))
-    return (found.join(marked, "row", "left")
-            .select(F.col("key").alias(key), spans.together(["found", F.coalesce("more", spans.none())]).alias("found")))
+    more = F.when(F.col("terms").isNotNull(), spans.find(body, Rule(TERM, ""), len(BASE), pattern)).otherwise(spans.none())
+    return (rows.join(spark.read.parquet(path), "doc", "left")
+            .select(F.col("key").alias(key), spans.together([base, more]).alias("found")))
