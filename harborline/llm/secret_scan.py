@@ -27,9 +27,18 @@ BASE = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
+# Line breaks may be written as escapes, as in JSON, and lines may be indented or quoted.
+_BREAK, _INDENT = r"(?:[\r\n]|\\[rn])", r"[\x20\t>|\"',#*]*+"
+#: A private key up to its END line; without one, its headers and all lines of base64 that follow.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:(?:{_INDENT}{_BREAK})++{_INDENT}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_INDENT}{_BREAK})++{_INDENT}[A-Za-z0-9+/=]++(?![^\s\\\"',])(?!\x20*[^\s\\\"',])|\s++[A-Za-z0-9+/=]{{40,}}+)*+)"
+)
 #: Credentials that carry their issuer's mark.
 MARKED = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"(gho|ghp|ghs|ghu)_[A-Za-z0-9]{36,}"),
     Rule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
