@@ -29,9 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    kept = near_texts.join_similar(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of each group of near copies: the one with the smallest id, and of rows that share it only one.
+
+    Ids may repeat or be missing, so rows are numbered; written, the numbers stay the same in both uses.
+    """
+    path = work_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    kept = near_texts.join_similar(rows.select(place.alias("place"), "text"), key="place").where("kept")
+    return rows.join(kept.select("place._row"), "_row", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
