@@ -1,7 +1,7 @@
 """Document quality by the votes of the nearest labelled documents.
 
 A document becomes counts of written forms (case, digits and punctuation of its
-words, and immediate repeats). Latent semantic analysis of labelled documents
+words, and immediate repeats; long runs without spaces count piece by piece). Latent semantic analysis of labelled documents
 gives a small space in which every document is compared with all labelled vectors
 by exact cosine products; the nearest ones vote with their similarity.
 """
@@ -24,8 +24,12 @@ from harborline.llm.workers import ship, slices
 BINS = 1024
 #: Words whose form a worker remembers.
 REMEMBERED = 500_000
+#: Characters from which a run without white space is counted in pieces.
+LONGEST = 40
 
 _DIGITS, _LETTERS = re.compile(r"\d+"), re.compile(r"[^\W\d_]+")
+#: Letters and digits with the punctuation after them, both of bounded length.
+_PIECE = re.compile(r"[^\W_]{1,20}[\W_]{0,20}|[\W_]{1,20}")
 
 
 def _case(match: re.Match) -> str:
@@ -45,12 +49,14 @@ class Counter:
 
     def __call__(self, text: str) -> np.ndarray:
         words = text.split()
+        if max(map(len, words), default=0) > LONGEST:
+            words = [piece for word in words for piece in (_PIECE.findall(word) if len(word) > LONGEST else (word,))]
         if len(self.bin) > REMEMBERED:
             self.bin.clear()
         known = self.bin
         for word in set(words).difference(known):
             form = _LETTERS.sub(_case, _DIGITS.sub("9", word))
-            known[word] = zlib.crc32(form[:20].encode()) % (BINS - 1)
+            known[word] = zlib.crc32(form.encode()) % (BINS - 1)
         counts = np.bincount([known[w] for w in words], minlength=BINS) if words else np.zeros(BINS)
         counts[-1] = sum(map(eq, words, words[1:]))
         return counts.astype("f4")
