@@ -111,6 +111,16 @@ def _least_count(repeats: dict[int, list[int]], most: int) -> int:
     return least
 
 
+def _share(sizes: list[int], most: int) -> float:
+    """The size to which all groups must be cut to hold ``most`` rows together; smaller groups stay whole."""
+    left = most
+    for i, size in enumerate(sorted(sizes)):
+        if size > left / (len(sizes) - i):
+            return left / (len(sizes) - i)
+        left -= size
+    return float(most)
+
+
 @lru_cache(maxsize=1)
 def _scorer(model: Model) -> Scorer:
     """One scorer a Python worker, kept between its tasks."""
@@ -121,14 +131,18 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
         words: int = 30_000, grams: int = 20_000, longest: int = 5) -> Model:
     """Learn from about ``sample_rows`` of the rows that have a text and a language.
 
+    Common languages are sampled down to one size; rarer ones keep all their rows.
+
     Keeps at most the ``words`` commonest words and ``grams`` commonest character n-grams
     (up to ``longest`` characters, word ends as spaces) of each language, so the
     model's size doesn't follow the input. Features of equal count stay or go together. Words of over 60 letters are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    n = rows.count()
-    if n > sample_rows:
-        rows = rows.sample(sample_rows / n, seed=1)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    share = _share(list(sizes.values()), sample_rows)
+    drawn = {lang: min(1.0, share / n) for lang, n in sizes.items()}
+    if min(drawn.values(), default=1.0) < 1:
+        rows = rows.sampleBy("lang", drawn, seed=1)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counts = (rows.select("lang", word.alias("feature")).where(F.length("feature") <= 60)
               .groupBy("lang", "feature").agg(F.count("*").alias("n"))).persist()
@@ -154,7 +168,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
         features.unpersist()
     languages = {}
     for language_, is_word, _, count, _ in found:
-        languages[language_] = languages.get(language_, 0) + count * is_word
+        languages[language_] = languages.get(language_, 0) + count * is_word / drawn[language_]
     return Model(sorted(languages, key=lambda x: (-languages[x], x)), found, longest)
 
 
