@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborline.llm import byte_pairs, language_id, near_texts, near_vectors, neighbours, packing, personal_data, quality, secret_scan, spans
+from harborline.llm import alignment, byte_pairs, html_text, language_id, near_texts, near_vectors, neighbours, packing, personal_data, quality, sample_pages, secret_scan, spans
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,17 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.8 or more of their word five-grams."""
     return near_texts.join_similar(_table(spark, sf_dir, "documents"), least=0.8, words=5)
+
+
+def align_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how often the corpus links them so."""
+    found = alignment.align(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                            _tokenizer("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, by a model learned from labelled example pages."""
+    extract = html_text.extractor(spark, html_text.fit(sample_pages.labelled_pages()))
+    return (_table(spark, sf_dir, "pages").select("page_id", "url", extract("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
