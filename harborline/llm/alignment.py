@@ -7,7 +7,7 @@ Where tokens of both end together, the text is cut into groups; inside a group e
 tokens that share bytes are linked.
 
 A text is encoded in words: before a space that follows a visible character both
-tokenizers always cut, so equal words are encoded once for a whole block of texts. Blocks
+tokenizers always cut, so equal words are encoded once and remembered for a while. Blocks
 are written with the number of links each text has of each pair of ids. The pairs are
 summed over all blocks, and each block gets the sums of its own pairs back.
 """
@@ -18,6 +18,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from harborline.session import work_path
 
 #: Characters of text in a block, and words that are encoded in one go.
 BLOCK, AT_ONCE = 6_000_000, 5000
+#: Words that a worker remembers, and the longest one of them, which bounds the memory.
+REMEMBERED, LONGEST = 500_000, 60
 
 # U+180E counts as white space in some versions of Unicode only, so nothing is cut behind it.
 _CUT = re.compile("(?<=[^\\s᠎]) ")
@@ -63,6 +66,7 @@ class Aligner:
         for token, i in vocabulary.items():
             self._bytes_a[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
         ids = range(self._b.get_piece_size())
+        self._known: dict[str, tuple[str, int, int, int, np.ndarray] | None] = {}
         self._single = np.array([self._b.is_byte(i) for i in ids])
         names = [self._b.id_to_piece(i) for i in ids]
         self._bytes_b = [bytes([int(p[3:5], 16)]) if one else p.replace(_SPACE, " ").encode()
@@ -115,17 +119,26 @@ class Aligner:
 
     def align_all(self, words: list[str]) -> list[tuple[str, int, int, int, np.ndarray] | None]:
         """:meth:`align` for any words; one that ends in white space, as texts may, is encoded behind another."""
-        closed = [i for i, w in enumerate(words) if w and not w[-1].isspace()]
-        out = [None] * len(words)
+        known = self._known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [w for w in words if w not in known]
+        closed = [w for w in new if w and not w[-1].isspace()]
+        found = {w: self.align(["x", w])[1] for w in new if not w or w[-1].isspace()}
         for start in range(0, len(closed), AT_ONCE):
             part = closed[start:start + AT_ONCE]
-            for i, result in zip(part, self.align([words[i] for i in part]), strict=True):
-                out[i] = result
-        for i in set(range(len(words))).difference(closed):
-            out[i] = self.align(["x", words[i]])[1]
+            found.update(zip(part, self.align(part), strict=True))
+        out = [found[w] if w in found else known[w] for w in words]
+        known.update((w, result) for w, result in found.items() if len(w) <= LONGEST)
         return out
 
 
+@cache
+def _aligner(byte_level: str, pieces: bytes) -> Aligner:
+    """One aligner a Python worker, kept between its tasks."""
+    return Aligner(byte_level, pieces)
+
+
 def _block(name: str, aligner: Aligner, keys: list, words: list[str], texts: list[np.ndarray | None], digest: bool,
            schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows of a block: its texts with their links, then its pairs of ids."""
@@ -196,7 +209,7 @@ def align(documents: DataFrame, byte_level: str, pieces: str, key: str = "doc_id
         f"block string, {_COUNTS}, groups string, links binary, a int, b int, n bigint, place int"), rows.schema["id"]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = _aligner(*files.value)
         arrow = None
         partition, block, size = TaskContext.get().partitionId(), 0, 0
         keys, words, texts = [], {}, []

@@ -144,8 +144,10 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
                   .withColumn("list", F.col("short").cast("string")))
     done = []
     while True:
-        long = (lists.where("short > 1").groupBy("list").count().where(F.col("count") > LIST).select("list")
-                .checkpoint())
+        # Written, so that Spark knows its size: at most one name for every LIST rows.
+        path = work_path(vocabulary.sparkSession, "long-lists")
+        (lists.where("short > 1").groupBy("list").count().where(F.col("count") > LIST).select("list").write.parquet(path))
+        long = vocabulary.sparkSession.read.parquet(path)
         if long.isEmpty():
             break
         done.append(lists.join(long, "list", "left_anti"))
@@ -153,7 +155,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     for part in done:
         lists = lists.unionByName(part)
     return (lists.repartition("list").sortWithinPartitions("list", "rest")
-            .mapInArrow(_near_words, "word string, near string, near_n bigint").distinct())
+            .mapInArrow(_near_words, "word string, near string, near_n bigint").repartition("word").distinct())
 
 
 def variants(found: DataFrame, least: int = 7, count: int = 2, times: int = 10) -> DataFrame:
