@@ -10,7 +10,7 @@ so a hot group is combined before it is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,36 @@ def weight_by_port_month(header: DataFrame) -> DataFrame:
     return _converted(header).groupBy("foreign_port_of_lading", MONTH).agg(*weight_stats())
 
 
+#: What is kept of a group's weights so that statistics of several deliveries can be merged.
+PARTIAL_COLUMNS = ("weight_sum", "weight_count", "weight_max", "weight_min")
+#: Group columns of each summary dataset.
+SUMMARY_KEYS = {"summonthweight": (MONTH,), "sumportweight": ("foreign_port_of_lading", MONTH),
+                "sumconsigneeweight": CONSIGNEE_SUMMARY_KEYS}
+
+
+def partial_summaries(header: DataFrame, consignee: DataFrame, cargodesc: DataFrame,
+                      shipper: DataFrame) -> dict[str, DataFrame]:
+    """The partial statistics of one delivery for each summary dataset, by its name."""
+    weights = _converted(header)
+    sums = [F.sum("weight"), F.count("weight"), F.max("weight"), F.min("weight")]
+    named = [c.alias(n) for c, n in zip(sums, PARTIAL_COLUMNS, strict=True)]
+    return {"summonthweight": weights.groupBy(MONTH).agg(*named),
+            "sumportweight": weights.groupBy("foreign_port_of_lading", MONTH).agg(*named),
+            "sumconsigneeweight": _consignee_partials(header, consignee, cargodesc, shipper)}
+
+
+def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Weight statistics per group from the partial statistics of all deliveries.
+
+    Sums and counts add up; a maximum or minimum is that of the parts. A group without any
+    weight keeps four NULLs.
+    """
+    merged = partials.groupBy(*keys).agg(F.sum("weight_sum").alias("sum_weight"), F.sum("weight_count").alias("_n"),
+                                         F.max("weight_max").alias("max_weight"), F.min("weight_min").alias("min_weight"))
+    return merged.select(*keys, "sum_weight", F.try_divide("sum_weight", "_n").alias("average_weight"),
+                         "max_weight", "min_weight")
+
+
 def weight_by_consignee(header: DataFrame, consignee: DataFrame, cargodesc: DataFrame,
                         shipper: DataFrame) -> DataFrame:
     """Weight statistics per consignee, lading port, shipper, description and month.
@@ -67,6 +97,14 @@ def weight_by_consignee(header: DataFrame, consignee: DataFrame, cargodesc: Data
     with thousands of cargo lines and few distinct descriptions costs few rows,
     and the reduction happens map-side before any shuffle.
     """
+    return _consignee_partials(header, consignee, cargodesc, shipper).select(
+        *CONSIGNEE_SUMMARY_KEYS, F.col("weight_sum").alias("sum_weight"),
+        F.try_divide("weight_sum", "weight_count").alias("average_weight"),
+        F.col("weight_max").alias("max_weight"), F.col("weight_min").alias("min_weight"))
+
+
+def _consignee_partials(header: DataFrame, consignee: DataFrame, cargodesc: DataFrame, shipper: DataFrame) -> DataFrame:
+    """Partial statistics per group of :func:`weight_by_consignee`."""
     h = (_converted(header).groupBy(KEY, "foreign_port_of_lading", MONTH)
          .agg(F.sum("weight").alias("_s"), F.count("weight").alias("_n"),
               F.max("weight").alias("_mx"), F.min("weight").alias("_mn")))
@@ -79,12 +117,9 @@ def weight_by_consignee(header: DataFrame, consignee: DataFrame, cargodesc: Data
              * F.coalesce(F.col("_d"), F.lit(1)))
     weighted = joined.select(*CONSIGNEE_SUMMARY_KEYS, (F.col("_s") * times).alias("_s"),
                              (F.col("_n") * times).alias("_n"), "_mx", "_mn")
-    sums = (weighted.groupBy(*CONSIGNEE_SUMMARY_KEYS)
-            .agg(F.sum("_s").alias("sum_weight"), F.sum("_n").alias("_n"),
-                 F.max("_mx").alias("max_weight"), F.min("_mn").alias("min_weight")))
-    return sums.select(*CONSIGNEE_SUMMARY_KEYS, "sum_weight",
-                       F.try_divide(F.col("sum_weight"), F.col("_n")).alias("average_weight"),
-                       "max_weight", "min_weight")
+    return (weighted.groupBy(*CONSIGNEE_SUMMARY_KEYS)
+            .agg(F.sum("_s").alias("weight_sum"), F.sum("_n").alias("weight_count"),
+                 F.max("_mx").alias("weight_max"), F.min("_mn").alias("weight_min")))
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:

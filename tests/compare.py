@@ -59,3 +59,8 @@ def assert_same_rows(df, root: str, sql: str, digits: int = 9) -> None:
         extra = list((g - e).items())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def same_rows(a, b, digits: int = 9) -> bool:
+    """Whether two DataFrames hold the same columns and the same multiset of rows."""
+    return a.columns == b.columns and normalized(a.collect(), digits) == normalized(b.collect(), digits)
