@@ -4,7 +4,9 @@
         --ams_header header2019.csv header2020.csv --ams_consignee ...
 
 Every feed table needs its list of files. Incomplete arguments end the command with an
-error status before anything is written, and so does a failing run.
+error status before anything is written; a failing run ends it with one, too. Each file is
+parsed once. Beside the fourteen datasets, the root gets the damaged records of the feed
+(``_rejects/<run>``) and a table of the rows read and written (``_reports/<run>``).
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import SparkSession
 from harborline import schemas
 from harborline.plans.publish import publish_lake
 from harborline.session import RECOMMENDED_CONF
-from harborline.sources.feed import read_feed
+from harborline.sinks.files import write_dataset
+from harborline.sources.staging import stage_feed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,8 +32,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.add_argument(f"--{table}", nargs="+", required=True, metavar="FILE")
     given = vars(parser.parse_args(arguments))
     spark = SparkSession.builder.appName("harborline").config(map=RECOMMENDED_CONF).getOrCreate()
-    tables = read_feed(spark, {t: given[t] for t in schemas.FEED_TABLES})
-    written = publish_lake(spark, tables, spark.read.parquet(given["overrides"]), given["root"], given["run"])
+    feed = stage_feed(spark, {t: given[t] for t in schemas.FEED_TABLES})
+    written = publish_lake(spark, feed.tables, spark.read.parquet(given["overrides"]), given["root"], given["run"])
+    write_dataset(feed.rejects, given["root"], "_rejects", given["run"])
+    read = {schemas.short_name(t): n for t, n in written.read_counts.items()}
+    report = [(name, read.get(name), rows) for name, rows in written.collect()]
+    write_dataset(spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint").coalesce(1),
+                  given["root"], "_reports", given["run"])
     for name, rows in written.read_counts.items():
         print(f"{name}: {rows} rows read")
     print(f"total: {sum(written.read_counts.values())} rows read")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harborline import schemas
 from harborline.functions.dates import arrival_month as arrival_month_col
 from harborline.functions.recode import recode
-from harborline.operators import (cleaning, graphs, joins, learning, parties, quality, shipments, sketches,
+from harborline.operators import (cleaning, graphs, joins, leads, learning, parties, quality, shipments, sketches,
                                   summaries, text_search, trends)
 from harborline.plans import publish
 from harborline.session import work_path
@@ -407,3 +407,9 @@ def new_business_leads(spark: SparkSession, root: str) -> DataFrame:
     """Importing companies that are not clients yet, with what they ship and their phone numbers."""
     return graphs.new_business_leads(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
                                      _t(spark, root, "ams_client_account"))
+
+
+def lead_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every importer with a score for how much it resembles the sales team's clients."""
+    return leads.lead_scores(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
+                             _t(spark, root, "ams_client_account"))

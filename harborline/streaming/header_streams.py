@@ -29,7 +29,8 @@ def read_header_stream(spark: SparkSession, watch_dir: str, fmt: str = "csv",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        return reader.options(**CSV_READ_OPTIONS).csv(watch_dir)
+        # Arriving files are small, so each is read by one task, which keeps line breaks in texts.
+        return reader.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(watch_dir)
     if fmt == "parquet":
         return reader.parquet(watch_dir)
     raise ValueError(f"unsupported format {fmt!r}")
