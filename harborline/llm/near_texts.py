@@ -140,24 +140,24 @@ def _tiled(rows: DataFrame, by: str, member: str, blocks: Column) -> DataFrame:
 
 def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
     """Links (src, dst) that join all classes which may be alike."""
-    paths = classes.select("class", "sketch", F.posexplode("paths").alias("run", "path"))
-    steps = [F.xxhash64("run", *[F.col("path")[i] for i in range(depth + 1)]) for depth in range(DEPTH)]
-    rows = paths.select("class", "sketch", steps[0].alias("bucket"), *[s.alias(f"step{i}") for i, s in enumerate(steps)])
-    bare = rows.drop("sketch")
-    for depth in range(DEPTH):
-        # Buckets above the limit are few: at most one for every BUCKET rows.
-        large = (bare.groupBy("bucket").count().where(F.col("count") > BUCKET)
-                 .withColumnRenamed("count", "n").checkpoint())
+    spark = classes.sparkSession
+    path = work_path(spark, "paths")
+    steps = [F.xxhash64("run", *[F.col("path")[i] for i in range(depth + 1)]).alias(f"step{depth}") for depth in range(DEPTH)]
+    classes.select("class", F.posexplode("paths").alias("run", "path")).select("class", *steps).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("bucket", F.col("step0"))
+    for depth in range(1, DEPTH):
+        # Written, so that Spark knows its size: at most one bucket for every BUCKET rows is large.
+        path = work_path(spark, "large-buckets")
+        rows.groupBy("bucket").count().where(F.col("count") > BUCKET).select("bucket", F.lit(True).alias("large")).write.parquet(path)
+        large = spark.read.parquet(path)
         if large.isEmpty():
             break
-        if depth == DEPTH - 1:
-            rows = rows.join(large, "bucket", "left")
-            break
-        deeper = F.when(F.col("n").isNotNull(), F.col(f"step{depth + 1}")).otherwise(F.col("bucket"))
-        rows, bare = (x.join(large, "bucket", "left").withColumn("bucket", deeper).drop("n") for x in (rows, bare))
-    if "n" not in rows.columns:
-        rows = rows.withColumn("n", F.lit(1))
-    tiles = _tiled(rows, "bucket", "class", _blocks(F.coalesce("n", F.lit(1)), BUCKET))
+        rows = (rows.join(large, "bucket", "left")
+                .withColumn("bucket", F.when(F.col("large"), F.col(f"step{depth}")).otherwise(F.col("bucket"))).drop("large"))
+    # Most sets are alone in their buckets; only the others need their sketches.
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = rows.select("bucket", "class").join(shared, "bucket").join(classes.select("class", "sketch"), "class")
+    tiles = _tiled(members, "bucket", "class", _blocks(F.col("n"), BUCKET))
     margin = least - 5 * math.sqrt(least * (1 - least) / SKETCH)  # five standard errors of a sketch
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
