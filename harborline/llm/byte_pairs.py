@@ -5,8 +5,8 @@ of a batch that the task has not met yet become (word, position, token) rows; a
 recursive query joins neighbouring rows to the merge table and contracts each
 word's pair of lowest rank, from the left, until nothing merges. Decoding joins
 token rows to the vocabulary and puts the bytes together by an ordered aggregate.
-Known words are remembered up to a fixed number, so memory does not grow with
-the text.
+Short words are remembered up to a fixed size, so memory does not grow with
+the number of texts.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: can be cut there first and the parts looked up whole.
 _CUT = re.compile(r" (?=\S)")
 
-#: Remembered texts per worker; the memory is emptied when it is full.
-REMEMBERED = 400_000
+#: Bytes that a worker remembers of words and of token sequences each, and the longest one of
+#: them; a memory that is full is emptied.
+REMEMBERED, LONGEST = 40_000_000, 100
 #: Bytes of new words per recursive query, and tokens per decoding query.
 _ROWS = 500_000
 
@@ -71,6 +72,20 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+class _Memory(dict):
+    """Results by word, up to about :data:`REMEMBERED` bytes; long words are left out."""
+
+    size = 0
+
+    def remember(self, results: dict) -> None:
+        if self.size > REMEMBERED:
+            self.clear()
+            self.size = 0
+        short = {k: v for k, v in results.items() if len(k) <= LONGEST}
+        self.update(short)
+        self.size += sum([150 + len(k) + len(v) for k, v in short.items()])
+
+
 class Codec:
     """Encodes and decodes batches of texts inside one Python process."""
 
@@ -82,14 +97,13 @@ class Codec:
         self._byte = np.array([vocab[bytes([i])] for i in range(256)], dtype="i4")
         self._starts_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self._starts_word[[rank for token, rank in vocab.items() if token[:1] == b" "]] = True
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB",
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB",
                                           "temp_directory": tempfile.mkdtemp(prefix="bpe-")})
         first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges, strict=True))
         self._load("merges", pa.table({"first": first, "second": second, "merged": merged}))
         self._load("vocabulary", pa.table({"id": pa.array(vocab.values(), pa.int32()),
                                            "bytes": [token.hex() for token in vocab]}))
-        self._ids: dict[str, bytes] = {}
-        self._bytes: dict[bytes, bytes] = {}
+        self._ids, self._bytes = _Memory(), _Memory()
         self._split = regex.compile(SPLIT)
 
     def _load(self, name: str, rows: pa.Table) -> None:
@@ -106,43 +120,46 @@ class Codec:
         self._db.unregister(name)
         return out.chunk(0) if isinstance(out, pa.ChunkedArray) else out
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that aren't cut any further."""
+        found = {}
         for part in _portions([w.encode() for w in words]):
             tokens = self._byte[np.frombuffer(b"".join(part), "u1")]
             ids = self._query(_ENCODE, "start", tokens, np.array([len(w) for w in part]))
             flat, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
             for w, start, end in zip(part, ends, ends[1:], strict=False):
-                self._ids[w.decode()] = flat[start:end].tobytes()
+                found[w.decode()] = flat[start:end].tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
-        known = self._ids
-        if len(known) > REMEMBERED:
-            known.clear()
         cut = []
         for text in texts:
             first, *rest = _CUT.split(text)
             cut.append([*([first] if first else []), *[" " + part for part in rest]])
+        known = {p: ids for parts in cut for p in parts if (ids := self._ids.get(p)) is not None}
         words = {p: self._split.findall(p) for parts in cut for p in parts if p not in known}
-        self._learn_words(list({w for found in words.values() for w in found if w not in known}))
-        for part, found in words.items():
-            known[part] = b"".join([known[w] for w in found])
+        ids = self._encoded(list({w for found in words.values() for w in found}))
+        new = {part: b"".join([ids[w] for w in found]) for part, found in words.items()}
+        self._ids.remember(new)
+        known |= new
         return [b"".join([known[p] for p in parts]) for parts in cut]
 
     def decode(self, sequences: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for; an id outside the vocabulary is an error."""
-        known = self._bytes
-        if len(known) > REMEMBERED:
-            known.clear()
         cut = []
         for ids in sequences:
             starts = np.flatnonzero(self._starts_word[ids]).tolist()
             raw = ids.astype("<u4").tobytes()
             cut.append([raw[4 * a:4 * b] for a, b in zip([0, *starts], [*starts, len(ids)], strict=True) if a < b])
+        known = {p: text for parts in cut for p in parts if (text := self._bytes.get(p)) is not None}
+        new = {}
         for part in _portions(list({p for parts in cut for p in parts if p not in known})):
             tokens = np.frombuffer(b"".join(part), "<u4").astype("i4")
             found = self._query(_DECODE, "tokens", tokens, np.array([len(p) // 4 for p in part]))
-            known.update(zip(part, found.to_pylist(), strict=True))
+            new.update(zip(part, found.to_pylist(), strict=True))
+        self._bytes.remember(new)
+        known |= new
         return [b"".join([known[p] for p in parts]) for parts in cut]
 
 
@@ -188,6 +205,28 @@ def encoder(spark: SparkSession, ranks_path: str) -> Callable[[Column], Column]:
     return encode
 
 
+def codec(spark: SparkSession, ranks_path: str) -> Callable[[Column], Column]:
+    """A column function from text to (``ids``, ``decoded``): its token ids, and the bytes that these stand for.
+
+    Both in one step, so a task needs one worker only. Null and empty texts give empty ones.
+    """
+    ship(spark)
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(ranks.value)
+        for texts in batches:
+            ids, decoded = [], []
+            for part in slices(texts):
+                found = codec.encode(part)
+                ids += found
+                decoded += codec.decode([np.frombuffer(x, "<i4") for x in found])
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both
+
+
 def decoder(spark: SparkSession, ranks_path: str) -> Callable[[Column], Column]:
     """A column function from an array of token ids to the bytes they stand for.
 

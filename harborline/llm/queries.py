@@ -24,12 +24,11 @@ def _tokenizer(file: str) -> str:
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again; digests of both."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encode, decode = byte_pairs.encoder(spark, ranks), byte_pairs.decoder(spark, ranks)
-    ids = _table(spark, sf_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    code = byte_pairs.codec(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    coded = _table(spark, sf_dir, "documents").select("doc_id", code("text").alias("_")).select("doc_id", "_.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _held_out() -> Column:

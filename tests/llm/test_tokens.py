@@ -92,3 +92,16 @@ def test_a_plan_holds_every_piece_in_nearly_the_fewest_sequences(seed):
 def test_no_documents_give_no_pieces(spark):
     rows = spark.createDataFrame([], "doc_id int, text string")
     assert packing.pack(rows, os.path.join(_folder(), "byte_bpe_50k.tiktoken"), end_id=2).count() == 0
+
+
+def test_memory_of_words_is_bounded(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20_000)
+    with open(os.path.join(_folder(), "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        codec = byte_pairs.Codec(f.read())
+    own = _tiktoken("byte_bpe_multi_50k.tiktoken")
+    for i in range(20):
+        texts = [f"{i}x{j}" * 200 for j in range(5)] + [" ".join(f"w{i}{j}" for j in range(50))]
+        ids = codec.encode(texts)
+        assert [np.frombuffer(x, "<i4").tolist() for x in ids] == [own.encode_ordinary(t) for t in texts]
+        assert codec.decode([np.frombuffer(x, "<i4") for x in ids]) == [t.encode() for t in texts]
+        assert codec._ids.size < 60_000 and max(map(len, codec._ids)) <= byte_pairs.LONGEST
