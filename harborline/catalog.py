@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harborline import schemas
 from harborline.functions.dates import arrival_month as arrival_month_col
 from harborline.functions.recode import recode
-from harborline.operators import (cleaning, graphs, joins, leads, learning, parties, quality, shipments, sketches,
+from harborline.operators import (cleaning, graphs, joins, leads, learning, matching, parties, quality, shipments, sketches,
                                   summaries, text_search, trends)
 from harborline.plans import publish
 from harborline.session import work_path
@@ -413,3 +413,19 @@ def lead_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every importer with a score for how much it resembles the sales team's clients."""
     return leads.lead_scores(_t(spark, root, "ams_header"), _t(spark, root, "ams_consignee"),
                              _t(spark, root, "ams_client_account"))
+
+
+def current_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """One header per bill as it finally stands after amendments and deletions."""
+    return shipments.current_shipments(_t(spark, root, "ams_header"))
+
+
+def container_contents(spark: SparkSession, root: str) -> DataFrame:
+    """What each container holds, in one record."""
+    return shipments.container_contents(*[_t(spark, root, f"ams_{t}") for t in
+                                          ("container", "cargodesc", "tariff", "hazmat", "marksnumbers")])
+
+
+def client_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Importers whose names are at most two characters from one in the customer book."""
+    return matching.client_name_matches(_t(spark, root, "ams_consignee"), _t(spark, root, "ams_client_account"))

@@ -7,6 +7,8 @@ group never reaches a shuffle uncombined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from harborline.functions.dates import arrival_month, year_month
 from harborline.functions.text import hs_chapter, trimmed_or_null
 from harborline.functions.units import kilograms
 from harborline.operators.bills import KEY, bill_container_counts
+from harborline.operators.cleaning import clean_header
 from harborline.operators.joins import hot_keys, skew_join
 
 MONTH = "arrival_date_year_month"
@@ -183,3 +186,47 @@ def hazmat_lanes(hazmat: DataFrame, header: DataFrame) -> DataFrame:
     joined = skew_join(items, lanes, [KEY], "inner", hot_keys(items, [KEY]))
     group = ["hazmat_class", "foreign_port_of_lading", "port_of_unlading"]
     return joined.groupBy(*group).agg(F.count(F.lit(1)).alias("items"), F.countDistinct(KEY).alias("bills"))
+
+
+def current_shipments(header: DataFrame) -> DataFrame:
+    """One published header per bill as it finally stands, so that no weight counts twice.
+
+    A bill with a row that is exactly ``Deleted`` is withdrawn. Of any other bill the ``Amended``
+    rows stand if there are some, else all. ``standing_versions`` says how many different rows stand; the
+    other columns are those of the greatest of them. Repeated rows change nothing.
+    """
+    versions = clean_header(header).distinct()
+    row, status = F.struct(*versions.columns), F.col("record_status_indicator")
+    bills = versions.groupBy(KEY).agg(
+        F.count_if(status == "Deleted").alias("deleted"), F.count_if(status == "Amended").alias("amended"),
+        F.count("*").alias("all"), F.max(F.when(status == "Amended", row)).alias("amendment"), F.max(row).alias("any"))
+    stands = F.col("amended") > 0
+    return (bills.where("deleted = 0")
+            .select(F.when(stands, F.col("amendment")).otherwise(F.col("any")).alias("row"),
+                    F.when(stands, F.col("amended")).otherwise(F.col("all")).alias("standing_versions"))
+            .select("row.*", "standing_versions"))
+
+
+def container_contents(container: DataFrame, cargodesc: DataFrame, tariff: DataFrame, hazmat: DataFrame,
+                       marksnumbers: DataFrame) -> DataFrame:
+    """One record per bill and container: goods, pieces, tariff codes, dangerous goods, seals and markings.
+
+    The tables are stacked, never joined, so rows of one don't multiply those of another. Each list
+    holds the distinct texts in code-point order. Pieces are summed over distinct cargo lines.
+    """
+    box = [KEY, "container_number"]
+    sources = {"goods": (cargodesc, ["description_text"]), "hs_codes": (tariff, ["harmonized_number"]),
+               "hazmat_codes": (hazmat, ["hazmat_code"]), "seals": (container, ["seal_number_1", "seal_number_2"]),
+               "marks": (marksnumbers, [f"marks_and_numbers_{i}" for i in range(1, 9)])}
+    # A row without any text still says that its container exists.
+    texts = [df.select(*box, F.lit(kind).alias("kind"), F.explode(F.array(F.lit(None).cast("string"), *columns)).alias("value"))
+             for kind, (df, columns) in sources.items()]
+    lines = cargodesc.distinct().groupBy(*box).agg(F.sum("piece_count").alias("pieces"))
+    rows = reduce(DataFrame.unionByName, texts).withColumn("value", F.when(F.col("value") != "", F.col("value"))).distinct()
+    rows = rows.unionByName(lines, allowMissingColumns=True).where(F.col(KEY).isNotNull() & F.col("container_number").isNotNull())
+
+    def values(kind: str) -> F.Column:
+        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("value")))).alias(kind)
+
+    return rows.groupBy(*box).agg(values("goods"), F.coalesce(F.sum("pieces"), F.lit(0)).alias("pieces"),
+                                  *[values(k) for k in sources if k != "goods"])

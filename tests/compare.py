@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "harborline" / "sql"
 
 TABLES = ("ams_header", "ams_consignee", "ams_cargodesc", "ams_container", "ams_hazmat",
           "ams_hazmatclass", "ams_marksnumbers", "ams_notifyparty", "ams_shipper", "ams_tariff",
-          "ams_billgen", "ams_country_override")
+          "ams_billgen", "ams_country_override", "ams_client_account")
 
 
 def sql_text(name: str) -> str:
