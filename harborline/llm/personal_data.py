@@ -47,8 +47,9 @@ BASE = (
 )
 #: The kind of the words that disclose an entity.
 TERM = "term"
-#: Documents with a word that the entity's overall frequency stands for when p(entity | word) is estimated.
-PRIOR = 0.5
+#: Weight of the entity's overall frequency when p(entity | word) is estimated, in texts for each word that
+#: stands near the entity: the more words are tried, the more a word must stand out from chance.
+PRIOR = 0.03
 
 
 def _words(text: Column, found: Column, pattern: str) -> Column:
@@ -67,30 +68,37 @@ def _entities(text: Column, found: Column) -> Column:
     return F.array_distinct(F.transform(found, name))
 
 
-def _disclosing(texts: DataFrame, threshold: float) -> DataFrame:
-    """The terms that explain enough of some entity's information content.
+def _share(together: Column, n: Column, tried: Column, chance: Column) -> Column:
+    """p(entity | term): the share of the term's texts that hold the entity, smoothed towards p(entity)."""
+    return (together + PRIOR * tried * chance) / (n + PRIOR * tried)
 
-    ``texts`` has one row (doc, entities, terms, plain) per different text; its ``plain``
-    words are too short to disclose anything unless written as a name. p(entity | term)
-    is the share of the term's texts that hold the entity, smoothed towards p(entity),
-    so a rare term counts for less than a common one of the same share.
+
+def _explains(given: Column, chance: Column, threshold: float) -> Column:
+    """Whether the information on an entity gained by a term reaches the share ``threshold`` of all there is."""
+    return (chance < 1) & (F.log(given / chance) >= -threshold * F.log(chance))
+
+
+def _candidates(named: DataFrame, texts: int, threshold: float) -> DataFrame:
+    """The terms (entity, term, together, tried, chance) that disclose an entity unless other texts hold them.
+
+    ``named`` has one row (doc, entities, terms, plain) per different text with an entity; its
+    ``plain`` words are too short to disclose anything unless written as a name.
     """
-    spark = texts.sparkSession
-    named = texts.select("doc", F.explode("entities").alias("entity"))
+    spark = named.sparkSession
+    entities = named.select("doc", F.explode("entities").alias("entity"))
     # Entities that stand in the same texts share all their figures and are counted once.
-    same = named.groupBy("entity").agg(F.count("*").alias("mentions"), F.bit_xor("doc").alias("_a"),
-                                       F.bit_xor(F.xxhash64("doc")).alias("_b"))
-    groups = named.join(same, "entity").select("doc", "mentions", F.struct("mentions", "_a", "_b").alias("entity")).distinct()
-    path = work_path(spark, "entities")
-    groups.write.parquet(path)
-    together = (texts.where(F.size("entities") > 0).select("doc", F.array_except("terms", "plain").alias("terms")).join(spark.read.parquet(path), "doc")
-                .select("entity", "mentions", F.explode("terms").alias("term"))
-                .groupBy("entity", "mentions", "term").agg(F.count("*").alias("together")))
-    words = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    chance = F.col("mentions") / texts.select(F.count("*")).scalar()
-    given = (F.col("together") + PRIOR * chance) / (F.col("n") + PRIOR)
-    return (together.join(words, "term").where(F.log(given / chance) >= -threshold * F.log(chance))
-            .where(chance < 1).select("term").distinct())
+    same = entities.groupBy("entity").agg(F.count("*").alias("mentions"), F.bit_xor("doc").alias("_a"),
+                                          F.bit_xor(F.xxhash64("doc")).alias("_b"))
+    groups = entities.join(same, "entity").select("doc", "mentions", F.struct("mentions", "_a", "_b").alias("entity")).distinct()
+    path = work_path(spark, "together")
+    (named.select("doc", F.array_except("terms", "plain").alias("terms")).join(groups, "doc")
+     .select("entity", "mentions", F.explode("terms").alias("term"))
+     .groupBy("entity", "mentions", "term").agg(F.count("*").alias("together")).write.parquet(path))
+    together = spark.read.parquet(path)
+    tried = together.groupBy("entity").agg(F.count("*").alias("tried"))
+    rows = together.join(tried, "entity").withColumn("chance", F.col("mentions") / F.lit(float(texts)))
+    most = _share(F.col("together"), F.col("together"), F.col("tried"), F.col("chance"))
+    return rows.where(_explains(most, F.col("chance"), threshold)).drop("mentions")
 
 
 def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.9) -> DataFrame:
@@ -98,32 +106,37 @@ def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshol
 
     A word that shares documents with an entity becomes a ``term`` span, in every
     document that holds it, where it explains at least ``threshold`` of the entity's
-    information content. Equal texts are one piece of evidence. Null texts count as
+    information content. Equal texts are one piece of evidence, and a word of a long text needs
+    more texts as evidence than one of a short text. Null texts count as
     empty; rows with repeated or null keys are treated like any other.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("text"))
-    body = F.col("text")
+    body, found = F.col("text"), F.col("found")
     base = spans.together([spans.find(body, r, i) for i, r in enumerate(BASE)])
 
     path = work_path(spark, "personal")
-    found = F.col("found")
-    plain = F.when(F.size(found) > 0, _words(body, found, r"(?<!\p{L})\p{Ll}{2}(?!\p{L})"))
-    (rows.withColumn("found", base)
-     .select("doc", F.monotonically_increasing_id().alias("row"), _entities(body, found).alias("entities"),
-             _words(body, found, r"\p{L}{2,}").alias("terms"), plain.alias("plain")).write.parquet(path))
-    texts = spark.read.parquet(path)
-    path = work_path(spark, "copies")
-    (texts.groupBy("doc").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
-     .select("doc", "first").write.parquet(path))
-    texts = texts.join(spark.read.parquet(path), "doc", "left").where(F.coalesce(F.col("row") == F.col("first"), F.lit(True)))
-
-    path = work_path(spark, "disclosing")
-    _disclosing(texts, threshold).write.parquet(path)
-    held = texts.select("doc", F.explode("terms").alias("term")).join(spark.read.parquet(path), "term")
+    (rows.withColumn("found", base).where(F.size("found") > 0)
+     .select("doc", _entities(body, found).alias("entities"), _words(body, found, r"\p{L}{2,}").alias("terms"),
+             _words(body, found, r"(?<!\p{L})\p{Ll}{2}(?!\p{L})").alias("plain")).write.parquet(path))
+    named = spark.read.parquet(path).dropDuplicates(["doc"])
+    texts = rows.select("doc").distinct().count()
+    path = work_path(spark, "candidates")
+    _candidates(named, texts, threshold).write.parquet(path)
+    candidates = spark.read.parquet(path)
+
+    # Only words that may disclose something are looked up in the other texts.
+    path = work_path(spark, "places")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(r"\p{L}{2,}"), F.lit(0)), F.lower))
+    (rows.select("doc", F.explode(words).alias("term")).join(candidates.select("term").distinct(), "term", "left_semi")
+     .distinct().write.parquet(path))
+    places = spark.read.parquet(path)
+    counts = places.groupBy("term").agg(F.count("*").alias("n"))
+    given = _share(F.col("together"), F.col("n"), F.col("tried"), F.col("chance"))
+    disclosing = candidates.join(counts, "term").where(_explains(given, F.col("chance"), threshold)).select("term").distinct()
     path = work_path(spark, "terms")
-    held.groupBy("doc").agg(F.collect_list("term").alias("terms")).write.parquet(path)
+    (places.join(disclosing, "term", "left_semi").groupBy("doc").agg(F.collect_list("term").alias("terms")).write.parquet(path))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     more = F.when(F.col("terms").isNotNull(), spans.find(body, Rule(TERM, ""), len(BASE), pattern)).otherwise(spans.none())
     return (rows.join(spark.read.parquet(path), "doc", "left")
