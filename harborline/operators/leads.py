@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -70,5 +70,8 @@ def lead_scores(header: DataFrame, consignee: DataFrame, accounts: DataFrame, nu
     clients, rows = known.agg(F.sum("label"), F.count("*")).first()
     if not clients or clients == rows:
         return hashed.select("consignee_key", "is_client", F.lit(float(clients or 0) / max(rows, 1)).alias("score"))
-    model = LogisticRegression(regParam=penalty, maxIter=50, standardization=False).fit(known)
+    # A saved model comes back without its training summary, which holds the session and can't be sent to executors.
+    path = work_path(spark, "lead-model")
+    LogisticRegression(regParam=penalty, maxIter=50, standardization=False).fit(known).save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(hashed).select("consignee_key", "is_client", vector_to_array("probability")[1].alias("score"))
