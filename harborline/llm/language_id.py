@@ -24,8 +24,11 @@ from harborline.llm.workers import ship, slices
 UNDETERMINED = "und"
 #: Cost of a feature that a language lacks, as a negative decimal logarithm.
 ABSENT = 7.0
-#: Words whose scores a worker remembers.
-REMEMBERED = 300_000
+#: Letters of the words whose scores a worker remembers.
+REMEMBERED = 3_000_000
+#: Letters up to which a run counts as a word; longer runs, as of languages written
+#: without spaces, are known by their n-grams alone.
+LONGEST_WORD = 60
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -66,6 +69,7 @@ class Scorer:
 
     def _forget(self) -> None:
         self.row: dict[str, int] = {}
+        self.letters = 0
         # The last column counts the words that have costs.
         self.costs = np.zeros((1024, len(self.model.languages) + 1), dtype="f4")
 
@@ -74,6 +78,7 @@ class Scorer:
         features = {word: self.model.features(word) for word in words}
         known = {word: rows for word, rows in features.items() if rows}
         first = len(self.row)
+        self.letters += sum(map(len, words))
         self.row.update(zip([*known, *(w for w in words if w not in known)], range(first, first + len(words)), strict=True))
         while len(self.row) > len(self.costs):
             self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
@@ -88,7 +93,7 @@ class Scorer:
         words = _WORD.findall(text.lower())
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
-        if len(self.row) > REMEMBERED:
+        if self.letters > REMEMBERED:
             self._forget()
         row = self.row
         if new := set(words).difference(row):
@@ -100,15 +105,17 @@ class Scorer:
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
-def _least_count(repeats: dict[int, list[int]], most: int) -> int:
-    """The smallest count at which at most ``most`` features have that count or a larger one."""
-    least, kept = max(repeats) + 1, 0
+def _cut(repeats: dict[int, int], most: int) -> tuple[int, float]:
+    """The count above which all features stay, and the share that stays of those with just that count.
+
+    ``repeats`` says how many features have each count; about ``most`` features stay.
+    """
+    left = most
     for n in sorted(repeats, reverse=True):
-        kept += sum(repeats[n])
-        if kept > most:
-            break
-        least = n
-    return least
+        if repeats[n] > left:
+            return n, left / repeats[n]
+        left -= repeats[n]
+    return 0, 0.0
 
 
 def _share(sizes: list[int], most: int) -> float:
@@ -133,9 +140,10 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
 
     Common languages are sampled down to one size; rarer ones keep all their rows.
 
-    Keeps at most the ``words`` commonest words and ``grams`` commonest character n-grams
+    Keeps about the ``words`` commonest words and ``grams`` commonest character n-grams
     (up to ``longest`` characters, word ends as spaces) of each language, so the
-    model's size doesn't follow the input. Features of equal count stay or go together. Words of over 60 letters are left out.
+    model's size doesn't follow the input. Where features of equal count don't all fit,
+    a share of them stays, chosen by hash. N-grams come from runs of letters of any length.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -144,7 +152,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
     if min(drawn.values(), default=1.0) < 1:
         rows = rows.sampleBy("lang", drawn, seed=1)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counts = (rows.select("lang", word.alias("feature")).where(F.length("feature") <= 60)
+    counts = (rows.select("lang", word.alias("feature"))
               .groupBy("lang", "feature").agg(F.count("*").alias("n"))).persist()
     spaced = F.concat(F.lit(" "), "feature", F.lit(" "))
     pieces = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda size: F.transform(
@@ -153,19 +161,22 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
     parts = (counts.select("lang", F.explode(pieces).alias("feature"), "n")
              .groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     found = []
-    for is_word, features, most in ((True, counts, words), (False, parts.persist(), grams)):
+    for is_word, features, most in ((True, counts.where(F.length("feature") <= LONGEST_WORD), words), (False, parts.persist(), grams)):
         size = F.lit(0) if is_word else F.length("feature")
         sized, totals, repeats = features.withColumn("length", size), {}, {}
         # Few rows: a count that many features share is one row.
         for lang, length, n_, times in sized.groupBy("lang", "length", "n").count().collect():
             totals[lang, length] = totals.get((lang, length), 0) + n_ * times
-            repeats.setdefault(lang, {}).setdefault(n_, []).append(times)
-        least = {lang: _least_count(by_count, most) for lang, by_count in repeats.items()}
-        common = [(F.col("lang") == lang) & (F.col("n") >= n_) for lang, n_ in least.items()]
+            of_lang = repeats.setdefault(lang, {})
+            of_lang[n_] = of_lang.get(n_, 0) + times
+        cuts = {lang: _cut(of_lang, most) for lang, of_lang in repeats.items()}
+        common = [(F.col("lang") == lang) & ((F.col("n") > n_) | (F.col("n") == n_) & (F.crc32("feature") < int(part * 2**32)))
+                  for lang, (n_, part) in cuts.items()]
         if common:
             kept = sized.where(reduce(or_, common)).select("lang", "feature", "n", "length").toArrow()
             found += [(r["lang"], is_word, r["feature"], r["n"], totals[r["lang"], r["length"]]) for r in kept.to_pylist()]
-        features.unpersist()
+    counts.unpersist()
+    parts.unpersist()
     languages = {}
     for language_, is_word, _, count, _ in found:
         languages[language_] = languages.get(language_, 0) + count * is_word / drawn[language_]

@@ -1,9 +1,10 @@
 """Document quality by the votes of the nearest labelled documents.
 
-A document becomes counts of written forms (case, digits and punctuation of its
-words, and immediate repeats; long runs without spaces count piece by piece). Latent semantic analysis of labelled documents
-gives a small space in which every document is compared with all labelled vectors
-by exact cosine products; the nearest ones vote with their similarity.
+A document becomes counts of its words and of their written forms (case, digits,
+punctuation and immediate repeats). A word is at most 20 letters or digits with the
+punctuation after them, so texts without spaces count piece by piece. Latent semantic
+analysis of labelled documents gives a small space in which every document is compared
+with all labelled vectors by exact cosine products; the nearest ones vote with their similarity.
 """
 
 from __future__ import annotations
@@ -21,15 +22,20 @@ from pyspark.sql import functions as F
 from harborline.llm.workers import ship, slices
 
 #: Bins that hashed forms are counted in; the last one counts immediate repeats.
-BINS = 1024
-#: Words whose form a worker remembers.
+FORMS = 1024
+#: Bins that hashed words are counted in, whatever their case and punctuation.
+WORDS = 2048
+BINS = FORMS + WORDS
+#: Weight of a document's words against that of its forms.
+WORDS_SHARE = 0.7
+#: Power iterations that turn the latent axes towards the strongest ones.
+PASSES = 12
+#: Words whose bins a worker remembers.
 REMEMBERED = 500_000
-#: Characters from which a run without white space is counted in pieces.
-LONGEST = 40
 
-_DIGITS, _LETTERS = re.compile(r"\d+"), re.compile(r"[^\W\d_]+")
+_DIGITS, _LETTERS, _MARKS = re.compile(r"\d+"), re.compile(r"[^\W\d_]+"), re.compile(r"[\W_]+")
 #: Letters and digits with the punctuation after them, both of bounded length.
-_PIECE = re.compile(r"[^\W_]{1,20}[\W_]{0,20}|[\W_]{1,20}")
+_PIECE = re.compile(r"[^\W_]{1,20}(?:[^\w\s]|_){0,20}|(?:[^\w\s]|_){1,20}")
 
 
 def _case(match: re.Match) -> str:
@@ -42,23 +48,22 @@ def _case(match: re.Match) -> str:
 
 
 class Counter:
-    """Counts the written forms of texts inside one Python process."""
+    """Counts the words and written forms of texts inside one Python process."""
 
     def __init__(self) -> None:
-        self.bin: dict[str, int] = {}
+        self.bins: dict[str, int] = {}
 
     def __call__(self, text: str) -> np.ndarray:
-        words = text.split()
-        if max(map(len, words), default=0) > LONGEST:
-            words = [piece for word in words for piece in (_PIECE.findall(word) if len(word) > LONGEST else (word,))]
-        if len(self.bin) > REMEMBERED:
-            self.bin.clear()
-        known = self.bin
+        words = _PIECE.findall(text)
+        if len(self.bins) > REMEMBERED:
+            self.bins.clear()
+        known = self.bins
         for word in set(words).difference(known):
-            form = _LETTERS.sub(_case, _DIGITS.sub("9", word))
-            known[word] = zlib.crc32(form.encode()) % (BINS - 1)
-        counts = np.bincount([known[w] for w in words], minlength=BINS) if words else np.zeros(BINS)
-        counts[-1] = sum(map(eq, words, words[1:]))
+            form = zlib.crc32(_LETTERS.sub(_case, _DIGITS.sub("9", word)).encode()) % (FORMS - 1)
+            known[word] = form * WORDS + zlib.crc32(_MARKS.sub("", word).lower().encode()) % WORDS
+        forms, plain = np.divmod(np.array([known[w] for w in words], dtype="i4"), WORDS)
+        counts = np.concatenate([np.bincount(forms, minlength=FORMS), np.bincount(plain, minlength=WORDS)])
+        counts[FORMS - 1] = sum(map(eq, words, words[1:]))
         return counts.astype("f4")
 
 
@@ -69,14 +74,20 @@ class Model:
         self.neighbours, self.labels = min(neighbours, len(labels)), labels.astype("f4")
         seen = (counts > 0).sum(axis=0)
         self.weight = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype("f4")
-        self.axes = np.eye(BINS, dimensions, dtype="f4")
+        self.axes = np.linalg.qr(np.random.default_rng(1).normal(size=(BINS, dimensions)))[0].astype("f4")
         if len(labels):
             terms = self._terms(counts)
-            self.axes = np.linalg.eigh(terms.T @ terms)[1][:, -dimensions:]
+            for _ in range(PASSES):
+                self.axes = np.linalg.qr(terms.T @ (terms @ self.axes))[0]
         self.vectors = self._latent(counts)
 
     def _terms(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(np.log1p(counts) * self.weight)
+        """Weighted counts; forms and words each have a fixed length, whatever their numbers."""
+        terms = np.log1p(counts)
+        terms *= self.weight
+        terms[:, :FORMS] = _unit(terms[:, :FORMS])
+        terms[:, FORMS:] = _unit(terms[:, FORMS:]) * WORDS_SHARE
+        return terms
 
     def _latent(self, counts: np.ndarray) -> np.ndarray:
         return _unit(self._terms(counts) @ self.axes)
@@ -97,7 +108,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-        sample_rows: int = 6_000, dimensions: int = 16, neighbours: int = 15) -> Model:
+        sample_rows: int = 6_000, dimensions: int = 32, neighbours: int = 15) -> Model:
     """Learn from about ``sample_rows`` labelled documents, which also bounds what is broadcast.
 
     Labels are 0 or 1; rows with a null key or label are left out.
@@ -116,15 +127,15 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     # The sample is bounded, so it can be broadcast to the documents.
     rows = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(marked), "key")
-            .select(count("text").alias("counts"), "label").toArrow().combine_chunks())
-    counts = np.array(rows["counts"].to_pylist(), dtype="f4").reshape(-1, BINS)
+            .select(count("text").alias("counts"), "label").toArrow())
+    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(-1, BINS)
     return Model(counts, rows["label"].to_numpy(), dimensions, neighbours)
 
 
 def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
     """A column function from text to a score from 0 to 1; higher means label 1 is likelier.
 
-    Null counts as empty. Texts that share no form with any labelled document, such
+    Null counts as empty. Texts that share nothing with any labelled document, such
     as empty ones, and all texts if nothing was labelled, get 0.5.
     """
     ship(spark)
