@@ -31,7 +31,7 @@ WORDS_SHARE = 0.7
 #: Power iterations that turn the latent axes towards the strongest ones.
 PASSES = 12
 #: Words whose bins a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _DIGITS, _LETTERS, _MARKS = re.compile(r"\d+"), re.compile(r"[^\W\d_]+"), re.compile(r"[\W_]+")
 #: Letters and digits with the punctuation after them, both of bounded length.
@@ -75,11 +75,11 @@ class Model:
         seen = (counts > 0).sum(axis=0)
         self.weight = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype("f4")
         self.axes = np.linalg.qr(np.random.default_rng(1).normal(size=(BINS, dimensions)))[0].astype("f4")
+        terms = self._terms(counts)
         if len(labels):
-            terms = self._terms(counts)
             for _ in range(PASSES):
                 self.axes = np.linalg.qr(terms.T @ (terms @ self.axes))[0]
-        self.vectors = self._latent(counts)
+        self.vectors = _unit(terms @ self.axes)
 
     def _terms(self, counts: np.ndarray) -> np.ndarray:
         """Weighted counts; forms and words each have a fixed length, whatever their numbers."""
@@ -119,16 +119,23 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     if n > sample_rows:
         marked = marked.sample(sample_rows / n, seed=1)
 
-    @F.arrow_udf("array<float>")
+    # Only the bins that a text fills travel to the driver.
+    @F.arrow_udf("struct<bins: array<int>, counts: array<float>>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = Counter()
         for texts in batches:
-            yield pa.array([counter(t) for part in slices(texts) for t in part], pa.list_(pa.float32()))
+            counts = [counter(t) for part in slices(texts) for t in part]
+            bins = [np.flatnonzero(c).astype("i4") for c in counts]
+            yield pa.StructArray.from_arrays([pa.array(bins, pa.list_(pa.int32())), pa.array(
+                [c[b] for c, b in zip(counts, bins, strict=True)], pa.list_(pa.float32()))], ["bins", "counts"])
 
     # The sample is bounded, so it can be broadcast to the documents.
     rows = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(marked), "key")
-            .select(count("text").alias("counts"), "label").toArrow())
-    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(-1, BINS)
+            .select(count("text").alias("filled"), "label").select("filled.*", "label").toArrow())
+    bins = rows["bins"].combine_chunks()
+    counts = np.zeros((len(rows), BINS), dtype="f4")
+    counts[np.repeat(np.arange(len(rows)), bins.value_lengths().to_numpy()), bins.flatten().to_numpy()] = (
+        rows["counts"].combine_chunks().flatten().to_numpy())
     return Model(counts, rows["label"].to_numpy(), dimensions, neighbours)
 
 
