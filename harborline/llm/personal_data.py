@@ -50,12 +50,17 @@ TERM = "term"
 #: Weight of the entity's overall frequency when p(entity | word) is estimated, in texts for each word that
 #: stands near the entity: the more words are tried, the more a word must stand out from chance.
 PRIOR = 0.03
+#: Hash values that words are told apart by before they are compared themselves; every task holds those of the candidates.
+BINS = 1 << 20
 
 
-def _words(text: Column, found: Column, pattern: str) -> Column:
-    """The different matches of a pattern outside the found spans, in lower case."""
-    rest = spans.redact(text, F.transform(found, lambda s: s.withField("kind", F.lit(""))))
-    return F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(pattern), F.lit(0)), F.lower))
+def _words(text: Column, pattern: str = r"\p{L}{2,}") -> Column:
+    """The different matches of a pattern, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.lower))
+
+
+def _bin(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(BINS))
 
 
 def _entities(text: Column, found: Column) -> Column:
@@ -81,8 +86,8 @@ def _explains(given: Column, chance: Column, threshold: float) -> Column:
 def _candidates(named: DataFrame, texts: int, threshold: float) -> DataFrame:
     """The terms (entity, term, together, tried, chance) that disclose an entity unless other texts hold them.
 
-    ``named`` has one row (doc, entities, terms, plain) per different text with an entity; its
-    ``plain`` words are too short to disclose anything unless written as a name.
+    ``named`` has one row (doc, entities, words, terms, plain) per different text with an entity: all its
+    ``words``, those outside its entities, and those too short to disclose anything unless written as a name.
     """
     spark = named.sparkSession
     entities = named.select("doc", F.explode("entities").alias("entity"))
@@ -98,7 +103,11 @@ def _candidates(named: DataFrame, texts: int, threshold: float) -> DataFrame:
     tried = together.groupBy("entity").agg(F.count("*").alias("tried"))
     rows = together.join(tried, "entity").withColumn("chance", F.col("mentions") / F.lit(float(texts)))
     most = _share(F.col("together"), F.col("together"), F.col("tried"), F.col("chance"))
-    return rows.where(_explains(most, F.col("chance"), threshold)).drop("mentions")
+    # A word stands in no fewer texts than in these, which already rules out the common ones.
+    seen = named.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("seen"))
+    least = _share(F.col("together"), F.coalesce("seen", "together"), F.col("tried"), F.col("chance"))
+    return (rows.where(_explains(most, F.col("chance"), threshold)).join(seen, "term", "left")
+            .where(_explains(least, F.col("chance"), threshold)).drop("mentions", "seen"))
 
 
 def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.9) -> DataFrame:
@@ -117,19 +126,22 @@ def find(documents: DataFrame, key: str = "doc_id", text: str = "text", threshol
     base = spans.together([spans.find(body, r, i) for i, r in enumerate(BASE)])
 
     path = work_path(spark, "personal")
+    rest = spans.redact(body, F.transform(found, lambda s: s.withField("kind", F.lit(""))))
     (rows.withColumn("found", base).where(F.size("found") > 0)
-     .select("doc", _entities(body, found).alias("entities"), _words(body, found, r"\p{L}{2,}").alias("terms"),
-             _words(body, found, r"(?<!\p{L})\p{Ll}{2}(?!\p{L})").alias("plain")).write.parquet(path))
+     .select("doc", _entities(body, found).alias("entities"), _words(body).alias("words"), _words(rest).alias("terms"),
+             _words(rest, r"(?<!\p{L})\p{Ll}{2}(?!\p{L})").alias("plain")).write.parquet(path))
     named = spark.read.parquet(path).dropDuplicates(["doc"])
     texts = rows.select("doc").distinct().count()
     path = work_path(spark, "candidates")
     _candidates(named, texts, threshold).write.parquet(path)
     candidates = spark.read.parquet(path)
 
-    # Only words that may disclose something are looked up in the other texts.
+    # Only words that may disclose something are looked up in the other texts. Most others are
+    # dropped where they are read, by their hash values, so that few have to be exchanged.
     path = work_path(spark, "places")
-    words = F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(r"\p{L}{2,}"), F.lit(0)), F.lower))
-    (rows.select("doc", F.explode(words).alias("term")).join(candidates.select("term").distinct(), "term", "left_semi")
+    bins = F.broadcast(candidates.select(_bin(F.col("term")).alias("bin")).distinct())
+    (rows.select("doc", F.explode(_words(body)).alias("term")).withColumn("bin", _bin(F.col("term")))
+     .join(bins, "bin", "left_semi").drop("bin").join(candidates.select("term").distinct(), "term", "left_semi")
      .distinct().write.parquet(path))
     places = spark.read.parquet(path)
     counts = places.groupBy("term").agg(F.count("*").alias("n"))
