@@ -1,12 +1,11 @@
-"""Byte-level BPE encoding and decoding by DuckDB recursive queries.
+"""Byte-level BPE encoding by DuckDB recursive queries, and decoding.
 
 Every Spark task keeps a small in-process DuckDB with the merge table. The words
-of a batch that the task has not met yet become (word, position, token) rows; a
-recursive query joins neighbouring rows to the merge table and contracts each
-word's pair of lowest rank, from the left, until nothing merges. Decoding joins
-token rows to the vocabulary and puts the bytes together by an ordered aggregate.
-Short words are remembered up to a fixed size, so memory does not grow with
-the number of texts.
+of a batch that the task has not met yet become strings of one character per token; a
+recursive query joins neighbouring characters to the merge table and replaces each
+word's pair of lowest rank, from the left, until nothing merges. Decoding takes the
+bytes of every token from the vocabulary. Short words are remembered up to a
+fixed size, so memory does not grow with the number of texts.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -31,38 +31,26 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: A space before a visible character always begins a match of SPLIT, so texts
 #: can be cut there first and the parts looked up whole.
-_CUT = re.compile(r" (?=\S)")
+_CUT = re.compile(r"(?= \S)")
 
-#: Bytes that a worker remembers of words and of token sequences each, and the longest one of
-#: them; a memory that is full is emptied.
-REMEMBERED, LONGEST = 40_000_000, 100
-#: Bytes of new words per recursive query, and tokens per decoding query.
+#: Bytes that a worker remembers of words, and the longest one of them; a memory that is full
+#: keeps only what the texts at hand use.
+REMEMBERED, LONGEST = 80_000_000, 100
+#: Bytes of new words per recursive query.
 _ROWS = 500_000
+#: The character of token 0. Characters from here on all take four bytes in UTF-8.
+_FIRST = 0x10000
 
-# A removed token becomes -1, which later steps skip. Where a pair repeats without
-# a gap (a a a a), every second occurrence counts, from the start of the run.
+# A merge is the merged token followed by its pair, so the least one of a word has the lowest rank.
 _ENCODE = """
-WITH RECURSIVE s(w, pos, tok) USING KEY (w, pos) AS (
-  SELECT w, pos, tok FROM start
+WITH RECURSIVE s(w, word) USING KEY (w) AS (
+  SELECT w, word FROM start
   UNION ALL
-  (WITH n AS (SELECT w, pos, tok, lead(tok) OVER v AS nxt, lag(tok) OVER v AS prev, row_number() OVER v AS i
-              FROM s WHERE tok >= 0 WINDOW v AS (PARTITION BY w ORDER BY pos)),
-        r AS (SELECT w, pos, tok, nxt, i, CASE WHEN tok = nxt THEN i - max(CASE WHEN prev IS DISTINCT FROM tok
-                THEN i ELSE 0 END) OVER (PARTITION BY w ORDER BY pos) ELSE 0 END AS nth FROM n),
-        pairs AS (SELECT r.w, r.i, r.nth, m.merged FROM r JOIN merges m ON m.first = r.tok AND m.second = r.nxt),
-        best AS (SELECT w, min(merged) AS merged FROM pairs GROUP BY w),
-        hit AS (SELECT p.w, p.i, p.merged FROM pairs p JOIN best b ON p.w = b.w AND p.merged = b.merged
-                WHERE p.nth % 2 = 0)
-   SELECT r.w, r.pos, CASE WHEN h.merged IS NOT NULL THEN h.merged WHEN gone.merged IS NOT NULL THEN -1 ELSE r.tok END
-   FROM r JOIN best b ON r.w = b.w
-     LEFT JOIN hit h ON h.w = r.w AND h.i = r.i
-     LEFT JOIN hit gone ON gone.w = r.w AND gone.i = r.i - 1))
-SELECT w, list(tok ORDER BY pos) AS ids FROM s WHERE tok >= 0 GROUP BY w ORDER BY w
-"""
-
-_DECODE = """
-SELECT w, unhex(string_agg(v.bytes, '' ORDER BY pos)) AS decoded
-FROM tokens JOIN vocabulary v ON v.id = tok GROUP BY w ORDER BY w
+  SELECT w, replace(any_value(word), substring(min(merge), 2), substring(min(merge), 1, 1))
+  FROM (SELECT w, word, unnest(t) || unnest(t[2:]) AS pair FROM (SELECT w, word, string_split(word, '') AS t FROM s))
+    JOIN merges USING (pair)
+  GROUP BY w)
+SELECT word FROM s ORDER BY w
 """
 
 
@@ -77,13 +65,25 @@ class _Memory(dict):
 
     size = 0
 
-    def remember(self, results: dict) -> None:
+    def trim(self, new: list[str], used: set[str]) -> None:
+        """Drop what is too long of the ``new`` words, and once full all but the ``used`` ones."""
+        for word in new:
+            if len(word) > LONGEST:
+                del self[word]
+            else:
+                self.size += 150 + len(word) + len(self[word])
         if self.size > REMEMBERED:
+            kept = {word: self[word] for word in used if word in self}
             self.clear()
-            self.size = 0
-        short = {k: v for k, v in results.items() if len(k) <= LONGEST}
-        self.update(short)
-        self.size += sum([150 + len(k) + len(v) for k, v in short.items()])
+            self.update(kept)
+            self.size = sum([150 + len(k) + len(v) for k, v in kept.items()])
+
+
+def _strings(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Strings of one character per token; string i holds the next ``lengths[i]`` tokens."""
+    ends = 4 * np.cumsum([0, *lengths])
+    characters = (ids + _FIRST).astype("<u4").tobytes().decode("utf-32-le").encode()
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(ends.astype("i4")), pa.py_buffer(characters))
 
 
 class Codec:
@@ -92,75 +92,59 @@ class Codec:
     def __init__(self, ranks: bytes) -> None:
         vocab = {base64.b64decode(token): int(rank)
                  for token, rank in (line.split() for line in ranks.splitlines() if line.strip())}
-        merges = [(left, right, rank) for token, rank in vocab.items() for i in range(1, len(token))
+        merges = [(rank, left, right) for token, rank in vocab.items() for i in range(1, len(token))
                   if (left := vocab.get(token[:i])) is not None and (right := vocab.get(token[i:])) is not None]
-        self._byte = np.array([vocab[bytes([i])] for i in range(256)], dtype="i4")
-        self._starts_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
-        self._starts_word[[rank for token, rank in vocab.items() if token[:1] == b" "]] = True
+        self._byte = np.array([vocab[bytes([i])] for i in range(256)])
+        tokens = [None] * (max(vocab.values()) + 1)
+        for token, rank in vocab.items():
+            tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.large_binary())
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB",
                                           "temp_directory": tempfile.mkdtemp(prefix="bpe-")})
-        first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges, strict=True))
-        self._load("merges", pa.table({"first": first, "second": second, "merged": merged}))
-        self._load("vocabulary", pa.table({"id": pa.array(vocab.values(), pa.int32()),
-                                           "bytes": [token.hex() for token in vocab]}))
-        self._ids, self._bytes = _Memory(), _Memory()
-        self._split = regex.compile(SPLIT)
-
-    def _load(self, name: str, rows: pa.Table) -> None:
+        table = np.array(merges)
+        rows = pa.table({"pair": _strings(table[:, 1:].ravel(), np.full(len(table), 2)),
+                         "merge": _strings(table.ravel(), np.full(len(table), 3))})
         self._db.register("incoming", rows)
-        self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
+        self._db.execute("CREATE TABLE merges AS SELECT * FROM incoming")
         self._db.unregister("incoming")
-
-    def _query(self, sql: str, name: str, tokens: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """Run a query over token rows; sequence w holds the next ``lengths[w]`` tokens."""
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self._db.register(name, pa.table({"w": np.repeat(np.arange(len(lengths), dtype="i4"), lengths),
-                                          "pos": place.astype("i4"), "tok": tokens}))
-        out = self._db.sql(sql).to_arrow_table().column(1).combine_chunks()
-        self._db.unregister(name)
-        return out.chunk(0) if isinstance(out, pa.ChunkedArray) else out
+        self._ids = _Memory()
+        self._split = regex.compile(SPLIT)
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words that aren't cut any further."""
         found = {}
         for part in _portions([w.encode() for w in words]):
-            tokens = self._byte[np.frombuffer(b"".join(part), "u1")]
-            ids = self._query(_ENCODE, "start", tokens, np.array([len(w) for w in part]))
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            for w, start, end in zip(part, ends, ends[1:], strict=False):
-                found[w.decode()] = flat[start:end].tobytes()
+            letters = _strings(self._byte[np.frombuffer(b"".join(part), "u1")], np.array([len(w) for w in part]))
+            self._db.register("start", pa.table({"w": np.arange(len(part), dtype="i4"), "word": letters}))
+            merged = self._db.sql(_ENCODE).to_arrow_table().column(0).to_pylist()
+            self._db.unregister("start")
+            ids = (np.frombuffer("".join(merged).encode("utf-32-le"), "<u4") - _FIRST).astype("<u4").tobytes()
+            at = 0
+            for word, tokens in zip(part, merged, strict=True):
+                found[word.decode()] = ids[at:at + 4 * len(tokens)]
+                at += 4 * len(tokens)
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
-        cut = []
-        for text in texts:
-            first, *rest = _CUT.split(text)
-            cut.append([*([first] if first else []), *[" " + part for part in rest]])
-        known = {p: ids for parts in cut for p in parts if (ids := self._ids.get(p)) is not None}
-        words = {p: self._split.findall(p) for parts in cut for p in parts if p not in known}
-        ids = self._encoded(list({w for found in words.values() for w in found}))
-        new = {part: b"".join([ids[w] for w in found]) for part, found in words.items()}
-        self._ids.remember(new)
-        known |= new
-        return [b"".join([known[p] for p in parts]) for parts in cut]
+        cut = [_CUT.split(text) for text in texts]
+        used = set().union(*cut)
+        new = [part for part in used if part not in self._ids]
+        words = [[part] if part.lstrip(" ").isalpha() else self._split.findall(part) for part in new]
+        ids = self._encoded(list(set().union(*words)))
+        self._ids.update(zip(new, [b"".join([ids[w] for w in found]) for found in words], strict=True))
+        encoded = [b"".join(map(self._ids.__getitem__, parts)) for parts in cut]
+        self._ids.trim(new, used)
+        return encoded
 
     def decode(self, sequences: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for; an id outside the vocabulary is an error."""
-        cut = []
-        for ids in sequences:
-            starts = np.flatnonzero(self._starts_word[ids]).tolist()
-            raw = ids.astype("<u4").tobytes()
-            cut.append([raw[4 * a:4 * b] for a, b in zip([0, *starts], [*starts, len(ids)], strict=True) if a < b])
-        known = {p: text for parts in cut for p in parts if (text := self._bytes.get(p)) is not None}
-        new = {}
-        for part in _portions(list({p for parts in cut for p in parts if p not in known})):
-            tokens = np.frombuffer(b"".join(part), "<u4").astype("i4")
-            found = self._query(_DECODE, "tokens", tokens, np.array([len(p) // 4 for p in part]))
-            new.update(zip(part, found.to_pylist(), strict=True))
-        self._bytes.remember(new)
-        known |= new
-        return [b"".join([known[p] for p in parts]) for parts in cut]
+        tokens = self._tokens.take(pa.array(np.concatenate([np.empty(0, "i4"), *sequences])))
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        places = np.frombuffer(tokens.buffers()[1], "i8")[np.cumsum([0, *map(len, sequences)])].tolist()
+        data = memoryview(tokens.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(places)]
 
 
 def _portions(items: list[bytes]) -> Iterator[list[bytes]]:

@@ -105,3 +105,13 @@ def test_memory_of_words_is_bounded(monkeypatch):
         assert [np.frombuffer(x, "<i4").tolist() for x in ids] == [own.encode_ordinary(t) for t in texts]
         assert codec.decode([np.frombuffer(x, "<i4") for x in ids]) == [t.encode() for t in texts]
         assert codec._ids.size < 60_000 and max(map(len, codec._ids)) <= byte_pairs.LONGEST
+
+
+def test_a_full_memory_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20_000)
+    codec = byte_pairs.Codec(byte_pairs.read_ranks(os.path.join(_folder(), "byte_bpe_multi_50k.tiktoken")))
+    queried, encoded = [], codec._encoded
+    monkeypatch.setattr(codec, "_encoded", lambda words: queried.extend(words) or encoded(words))
+    for i in range(20):
+        codec.encode(["x common " + " ".join(f"w{i}v{j}" for j in range(50))])
+    assert queried.count(" common") == 1
