@@ -17,8 +17,11 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,8 @@ _CUT = re.compile("(?<=[^\\s᠎]) ")
 #: Stands for a space in the pieces of B; a text that holds it can't be told from one with a space.
 _SPACE = "▁"
 
+_ID, _END = attrgetter("id"), attrgetter("end")
+
 _COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
 
 
@@ -71,29 +76,42 @@ class Aligner:
         names = [self._b.id_to_piece(i) for i in ids]
         self._bytes_b = [bytes([int(p[3:5], 16)]) if one else p.replace(_SPACE, " ").encode()
                          for p, one in zip(names, self._single, strict=True)]
+        self._long_a, self._long_b = (np.array(list(map(len, x))) for x in (self._bytes_a, self._bytes_b))
+        # Every id as text: of A inside a group and at its end, then the same of B.
+        shown = [f"{i}{mark}" for size, marks in ((len(self._bytes_a), ",|"), (len(ids), ",;")) for mark in marks for i in range(size)]
+        self._shown, self._width = np.array(shown, object), np.array(list(map(len, shown)))
 
     def _ends(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids of A and B in a text that starts with a space, and the byte where each ends; None if bytes are lost."""
         raw = text.encode()
         coded = self._a.encode(text, add_special_tokens=False)
         pieces = self._b.encode(text[1:], return_type="proto").pieces
-        a, b = coded.ids, [p.id for p in pieces]
-        bytes_a, bytes_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(bytes_a) != raw or b"".join(bytes_b) != raw:
+        a, b = coded.ids, list(map(_ID, pieces))
+        if b"".join(map(self._bytes_a.__getitem__, a)) != raw or b"".join(map(self._bytes_b.__getitem__, b)) != raw:
             return None
         a, b = np.array(a), np.array(b)
-        offsets = np.array(coded.offsets)
+        offsets = np.fromiter(chain.from_iterable(coded.offsets), "i8", 2 * len(a)).reshape(-1, 2)
         at = np.arange(len(text) + 1)
         if len(raw) > len(text):
             point = np.frombuffer(text.encode("utf-32-le"), "u4")
             at = np.concatenate([[0], np.cumsum(1 + (point > 0x7F) + (point > 0x7FF) + (point > 0xFFFF))])
         inside = np.append(offsets[1:, 0] < offsets[:-1, 1], False)  # the next token starts in the same character
-        ends_a = np.where(inside, np.cumsum([len(x) for x in bytes_a]), at[offsets[:, 1]])
-        ends_b = np.where(self._single[b], np.cumsum([len(x) for x in bytes_b]), np.array([p.end for p in pieces]) + 1)
+        ends_a = np.where(inside, np.cumsum(self._long_a[a]), at[offsets[:, 1]])
+        ends_b = np.where(self._single[b], np.cumsum(self._long_b[b]), np.fromiter(map(_END, pieces), "i8", len(b)) + 1)
         return a, ends_a, b, ends_b
 
+    def _groups(self, a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> tuple[str, np.ndarray]:
+        """All groups as text, each closed by a semicolon, and where each ends there; ``to_a`` and ``to_b`` count the tokens up to its end."""
+        last_a, last_b = np.zeros(len(a), "i8"), np.zeros(len(b), "i8")
+        last_a[to_a - 1] = last_b[to_b - 1] = 1
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        which = np.empty(len(a) + len(b), "i8")
+        which[np.arange(len(a)) + np.append(0, to_b)[group_a]] = a + last_a * len(self._bytes_a)
+        which[np.arange(len(b)) + to_a[group_b]] = b + last_b * len(self._bytes_b) + 2 * len(self._bytes_a)
+        return "".join(self._shown[which].tolist()), np.cumsum(self._width[which])[to_a + to_b - 1]
+
     def align(self, words: list[str]) -> list[tuple[str, int, int, int, np.ndarray] | None]:
-        """For each word, with a space before it: its groups as text, the numbers of A's and B's
+        """For each word, with a space before it: its groups as text, each closed by a semicolon, the numbers of A's and B's
         tokens and of groups, and its links, each as A's id times 2**32 plus B's. None where bytes are lost."""
         found = self._ends("".join([" " + w for w in words]))
         if found is None:
@@ -106,16 +124,13 @@ class Aligner:
         ends = np.union1d(ends_a, ends_b)
         links = (a[np.searchsorted(ends_a, ends)] << 32) + b[np.searchsorted(ends_b, ends)]
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        to_a, to_b = (np.searchsorted(e, common, side="right").tolist() for e in (ends_a, ends_b))
-        groups, i, k = [], 0, 0
-        for j, m in zip(to_a, to_b, strict=True):
-            groups.append(",".join(text_a[i:j]) + "|" + ",".join(text_b[k:m]))
-            i, k = j, m
-        places = [np.concatenate([[0], np.searchsorted(e, stops, side="right")]).tolist()
-                  for e in (ends_a, ends_b, common, ends)]
-        return [(";".join(groups[g:h]), j - i, m - k, h - g, links[p:q]) for i, j, k, m, g, h, p, q in
-                zip(*[x for place in places for x in (place, place[1:])], strict=False)]
+        to_a, to_b = (np.searchsorted(e, common, side="right") for e in (ends_a, ends_b))
+        text, closed = self._groups(a, b, to_a, to_b)
+        words_end = np.searchsorted(common, stops, side="right")
+        sizes = [np.diff(places, prepend=0).tolist() for places in (to_a[words_end - 1], to_b[words_end - 1], words_end)]
+        shown, linked = closed[words_end - 1].tolist(), np.searchsorted(ends, stops, side="right").tolist()
+        return [(text[i:j], *counts, links[p:q]) for i, j, *counts, p, q in
+                zip([0, *shown], shown, *sizes, [0, *linked], linked, strict=False)]
 
     def align_all(self, words: list[str]) -> list[tuple[str, int, int, int, np.ndarray] | None]:
         """:meth:`align` for any words; one that ends in white space, as texts may, is encoded behind another."""
@@ -133,6 +148,13 @@ class Aligner:
         return out
 
 
+def _numbered() -> defaultdict[str, int]:
+    """Numbers words in the order in which they are first looked up."""
+    words = defaultdict(int)
+    words.default_factory = words.__len__
+    return words
+
+
 @cache
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     """One aligner a Python worker, kept between its tasks."""
@@ -144,10 +166,11 @@ def _block(name: str, aligner: Aligner, keys: list, words: list[str], texts: lis
     """The rows of a block: its texts with their links, then its pairs of ids."""
     aligned = aligner.align_all(words)
     lost = np.array([w is None for w in aligned], bool)
-    shown = ["" if w is None else w[0] for w in aligned]
-    counts = np.array([(0, 0, 0, 0) if w is None else (*w[1:4], len(w[4])) for w in aligned], "i8").reshape(-1, 4)
+    nothing = ("", 0, 0, 0, np.empty(0, "i8"))
+    shown, *numbers, links = zip(*[w or nothing for w in aligned], strict=True) if aligned else [()] * 5
+    counts = np.array([*numbers, list(map(len, links))], "i8").T
     starts = np.cumsum(counts[:, 3]) - counts[:, 3]
-    pairs, place = np.unique(np.concatenate([np.empty(0, "i8"), *[w[4] for w in aligned if w is not None]]), return_inverse=True)
+    pairs, place = np.unique(np.concatenate([nothing[-1], *links]), return_inverse=True)
     total = np.zeros(len(pairs), "i8")
     rows = {"n": [], "groups": [], "links": []}
     for numbers in texts:
@@ -165,11 +188,11 @@ def _block(name: str, aligner: Aligner, keys: list, words: list[str], texts: lis
         if digest:
             sha = hashlib.sha256()
             for start in range(0, len(numbers), 100_000):
-                part = ";".join([shown[i] for i in numbers[start:start + 100_000].tolist()])
-                sha.update((";" * (start > 0) + part).encode())
+                part = "".join([shown[i] for i in numbers[start:start + 100_000].tolist()])
+                sha.update(part[:-1 if start + 100_000 >= len(numbers) else None].encode())
             rows["groups"].append(sha.hexdigest())
         else:
-            rows["groups"].append(";".join([shown[i] for i in numbers.tolist()]))
+            rows["groups"].append("".join([shown[i] for i in numbers.tolist()])[:-1])
 
     def batch(size: int, columns: dict) -> pa.RecordBatch:
         columns["block"] = [name] * size
@@ -212,19 +235,19 @@ def align(documents: DataFrame, byte_level: str, pieces: str, key: str = "doc_id
         aligner = _aligner(*files.value)
         arrow = None
         partition, block, size = TaskContext.get().partitionId(), 0, 0
-        keys, words, texts = [], {}, []
+        keys, words, texts = [], _numbered(), []
         for batch in batches:
             arrow = arrow or _arrow(batch.schema.field("id").type)
             for i in range(batch.num_rows):
                 body = batch["text"][i].as_py()
                 keys.append(batch["id"][i].as_py())
                 usable = body and _SPACE not in body
-                texts.append(np.array([words.setdefault(w, len(words)) for w in _CUT.split(body)], "i4") if usable else None)
+                texts.append(np.fromiter(map(words.__getitem__, _CUT.split(body)), "i4") if usable else None)
                 size += len(body or "")
                 if size >= BLOCK:
                     yield from _block(f"{partition}:{block}", aligner, keys, list(words), texts, digest, arrow)
                     block, size = block + 1, 0
-                    keys, words, texts = [], {}, []
+                    keys, words, texts = [], _numbered(), []
         if keys:
             yield from _block(f"{partition}:{block}", aligner, keys, list(words), texts, digest, arrow)
 

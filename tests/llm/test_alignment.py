@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections import Counter
 from hashlib import sha256
 
@@ -80,3 +81,16 @@ def test_blocks_do_not_change_the_result(spark, monkeypatch):
     for word, result in zip(words, together, strict=True):
         alone = aligner.align([word])[0]
         assert alone[:4] == result[:4] and alone[4].tolist() == result[4].tolist()
+
+
+def test_tokens_are_not_handled_one_by_one():
+    folder = os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligner = alignment.Aligner(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
+    calls = Counter()
+    sys.setprofile(lambda frame, event, argument: calls.update([event]))
+    try:
+        found = aligner.align(["0123456789" * 30] * 50)
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] + calls["c_call"] < sum(n_a for _, n_a, *_ in found)
