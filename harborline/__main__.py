@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from harborline import schemas
@@ -36,13 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     written = publish_lake(spark, feed.tables, spark.read.parquet(given["overrides"]), given["root"], given["run"])
     write_dataset(feed.rejects, given["root"], "_rejects", given["run"])
     read = {schemas.short_name(t): n for t, n in written.read_counts.items()}
-    report = [(name, read.get(name), rows) for name, rows in written.collect()]
-    write_dataset(spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint").coalesce(1),
-                  given["root"], "_reports", given["run"])
+    counts = written.collect()
+    report = pa.table([[name for name, _ in counts], [read.get(name) for name, _ in counts], [rows for _, rows in counts]],
+                      ["table_name", "rows_read", "rows_written"])
+    write_dataset(spark.createDataFrame(report).coalesce(1), given["root"], "_reports", given["run"])
     for name, rows in written.read_counts.items():
         print(f"{name}: {rows} rows read")
     print(f"total: {sum(written.read_counts.values())} rows read")
-    for name, rows in written.collect():
+    for name, rows in counts:
         print(f"{name}: {rows} rows written")
 
 
